@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.losses import clipped_log_loss
+from lendwise.operators.joins import join_on_groups
 
 # Buckets used to split the running sums of scores in [0, 1].
 RANK_BUCKETS = 1024
@@ -91,7 +92,7 @@ def threshold_counts(
         F.sum("b_neg").over(whole).cast("bigint").alias("n_neg_total"),
         F.sum("b_k").over(whole).cast("bigint").alias("n_thresholds"),
     )
-    joined = local.join(offsets, on=[*groups, "bucket"], how="inner")
+    joined = join_on_groups(local, offsets, [*groups, "bucket"])
     return joined.select(
         *groups,
         "threshold",
@@ -199,7 +200,7 @@ def cutoff_for_precision(counts: DataFrame, target: float, groups: Sequence[str]
         F.min(F.struct(F.col("threshold"), prec.alias("precision"), recall.alias("recall"), approval.alias("approval_rate"))).alias("c")
     )
     every = counts.select(*groups).distinct()
-    return every.join(qualifying, on=groups, how="left").select(
+    return join_on_groups(every, qualifying, groups, "left").select(
         *groups,
         F.lit(float(target)).alias("target"),
         F.col("c.threshold").alias("threshold"),

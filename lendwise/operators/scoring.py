@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.losses import linear_margin, sigmoid
-from lendwise.spec import FEATURES
+from lendwise.spec import FEATURES, FILE, KEY
 
 # Upper bound on the scorecards compiled into one plan.  Each scorecard adds
 # one expression of ten terms, so a few thousand keep plans small.
@@ -56,6 +56,14 @@ def load_scorecards(
     return dict(sorted(cards.items()))
 
 
+def one_per_file(examples: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One example per (listing, file): exact repeats collapse, and differing
+    rows of one listing in one file keep the greatest feature tuple, so the
+    choice never depends on row order.  A partial aggregation, skew-proof."""
+    best = examples.groupBy(KEY, FILE).agg(F.max(F.struct(*[F.col(f) for f in features])).alias("_x"))
+    return best.select(KEY, FILE, *[F.col(f"_x.{f}").alias(f) for f in features])
+
+
 def score_column(card: Sequence[float], features: Sequence[str] = FEATURES) -> Column:
     """p under one scorecard, as an expression over the feature columns."""
     return sigmoid(linear_margin(card, features))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.features import loan_label as label_expr
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators import validation as V
+from lendwise.operators.joins import join_on_groups
 from lendwise.operators.split import SPLITS, assign_split
 from lendwise.plans import inputs
 from lendwise.spec import DEFAULT_SEED, DEFAULT_SPEC, FEATURES, FILE, KEY, RAW_COLUMNS
@@ -180,12 +181,9 @@ def ingest_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy(FILE).agg(F.count("*").alias("distinct_keys"))
     )
     files = raw.select(FILE).distinct()
-    out = (
-        files.join(outcome, FILE, "left")
-        .join(headers, FILE, "left")
-        .join(distinct_rows, FILE, "left")
-        .join(keys, FILE, "left")
-    )
+    out = files
+    for part in (outcome, headers, distinct_rows, keys):
+        out = join_on_groups(out, part, [FILE], "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

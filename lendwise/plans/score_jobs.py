@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators import ranking as R
+from lendwise.operators.joins import join_on_groups
 from lendwise.operators.listings import current_state
-from lendwise.operators.scoring import load_scorecards, score_all
+from lendwise.operators.scoring import load_scorecards, one_per_file, score_all
 from lendwise.plans import inputs
 from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
 
@@ -21,8 +22,7 @@ SCORE_QUANTILE_LEVELS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 def score_valid_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct valid (listing, file) scored by every scorecard."""
     cards = load_scorecards(inputs.scorecard_weights(spark, base_dir))
-    examples = inputs.valid(spark, base_dir).dropDuplicates([KEY, FILE])
-    return score_all(examples.select(KEY, FILE, *FEATURES), cards, keep=[KEY, FILE])
+    return score_all(one_per_file(inputs.valid(spark, base_dir)), cards, keep=[KEY, FILE])
 
 
 def batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def monthly_scorecard_performance(spark: SparkSession, base_dir: str) -> DataFra
     groups = ["model_id", "month"]
     summary = R.score_summary(rows, groups)
     auc = R.area_under_roc(R.threshold_counts(rows, groups), groups)
-    return summary.join(auc, groups, "left").select(
+    return join_on_groups(summary, auc, groups, "left").select(
         "model_id", "month", "n_rows", "mean_p", "good_rate", "mean_log_loss", "area_under_roc"
     )
 
@@ -186,7 +186,7 @@ def performance_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = ["model_id", "BorrowerState"]
     summary = R.score_summary(rows, groups)
     auc = R.area_under_roc(R.threshold_counts(rows, groups), groups)
-    return summary.join(auc, groups, "left").select(
+    return join_on_groups(summary, auc, groups, "left").select(
         "model_id", "BorrowerState", "n_rows", "good_rate", "mean_p", "area_under_roc"
     )
 
@@ -214,7 +214,7 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = [*pairs, "side"]
     auc = R.area_under_roc(R.threshold_counts(long, groups), groups)
     loss = long.groupBy(*groups).agg(F.count("*").alias("n"), F.avg(clipped_log_loss("p", "label")).alias("ll"))
-    per_side = loss.join(auc, groups, "left")
+    per_side = join_on_groups(loss, auc, groups, "left")
     wide = per_side.groupBy(*pairs).agg(
         F.max(F.when(F.col("side") == "a", F.col("n"))).alias("n_listings"),
         F.max(F.when(F.col("side") == "a", F.col("area_under_roc"))).alias("auc_a"),
