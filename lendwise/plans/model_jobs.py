@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,16 +105,20 @@ def run_grid(
     splits: Sequence[str] = ("train", "validation"),
 ) -> GridResult:
     """Fit the grid's cells on train and measure every fit on ``splits`` in one pass."""
-    rows = inputs.valid_split(spark, base_dir, seed)
     cells = T.read_cells(inputs.tuning_grid(spark, base_dir), roles)
-    fitted = T.fit_cells(rows.filter(F.col("split") == "train"), cells)
-    losses: dict[tuple[int, str], tuple[int, float]] = {}
-    if fitted:
-        measured = T.losses_by_split(
-            rows.filter(F.col("split").isin(list(splits))), {f.cell.cell_id: f.weights for f in fitted}
-        ).collect()
-        losses = {(int(r["key"]), r["split"]): (int(r["n_rows"]), r["mean_log_loss"]) for r in measured}
-    return GridResult(rows, fitted, losses)
+    # Parsed once for the fits and for the loss pass over every split.
+    rows = inputs.valid_split(spark, base_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = T.fit_cells(rows.filter(F.col("split") == "train"), cells)
+        losses: dict[tuple[int, str], tuple[int, float]] = {}
+        if fitted and splits:
+            measured = T.losses_by_split(
+                rows.filter(F.col("split").isin(list(splits))), {f.cell.cell_id: f.weights for f in fitted}
+            ).collect()
+            losses = {(int(r["key"]), r["split"]): (int(r["n_rows"]), r["mean_log_loss"]) for r in measured}
+    finally:
+        rows.unpersist()
+    return GridResult(inputs.valid_split(spark, base_dir, seed), fitted, losses)
 
 
 def grid_search(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
