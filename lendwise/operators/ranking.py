@@ -210,13 +210,30 @@ def cutoff_for_precision(counts: DataFrame, target: float, groups: Sequence[str]
     )
 
 
-def score_summary(scored: DataFrame, groups: Sequence[str], p: str = "p", label: str = "label") -> DataFrame:
-    """n_rows, mean_p, good_rate and mean clipped log loss per group."""
-    return scored.groupBy(*groups).agg(
-        F.count("*").alias("n_rows"),
-        F.avg(p).alias("mean_p"),
-        F.avg(label).alias("good_rate"),
-        F.avg(clipped_log_loss(p, label)).alias("mean_log_loss"),
+def summary_and_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group: n_rows, mean_p, good_rate, mean_log_loss and area_under_roc,
+    all from one per-score counts table."""
+    counts = threshold_counts(scored, groups)
+    pairs = F.max("n_pos_total").cast("double") * F.max("n_neg_total").cast("double")
+    n = (F.col("n_pos") + F.col("n_neg")).cast("double")
+    t = F.col("threshold")
+    loss = F.col("n_pos").cast("double") * clipped_log_loss(t, F.lit(1.0)) + F.col(
+        "n_neg"
+    ).cast("double") * clipped_log_loss(t, F.lit(0.0))
+    agg = counts.groupBy(*groups).agg(
+        F.sum(n).alias("_n"),
+        F.sum(n * t).alias("_sp"),
+        F.sum("n_pos").alias("_pos"),
+        F.sum(loss).alias("_loss"),
+        F.when(pairs > 0, F.sum(roc_pair_term()) / pairs).alias("area_under_roc"),
+    )
+    return agg.select(
+        *groups,
+        F.col("_n").cast("bigint").alias("n_rows"),
+        (F.col("_sp") / F.col("_n")).alias("mean_p"),
+        (F.col("_pos") / F.col("_n")).alias("good_rate"),
+        (F.col("_loss") / F.col("_n")).alias("mean_log_loss"),
+        "area_under_roc",
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators import ranking as R
-from lendwise.operators.joins import join_on_groups
 from lendwise.operators.listings import current_state
 from lendwise.operators.scoring import load_scorecards, one_per_file, score_all
 from lendwise.plans import inputs
@@ -168,12 +167,9 @@ def threshold_confusion(spark: SparkSession, base_dir: str, threshold: float = 0
 
 def monthly_scorecard_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scorecard and month of scoring: volume, mean score, good rate,
-    log loss and area under ROC."""
+    log loss and area under ROC, all from one per-score counts table."""
     rows = _usable(spark, base_dir).withColumn("month", F.trunc(F.to_date("scored_at"), "month"))
-    groups = ["model_id", "month"]
-    summary = R.score_summary(rows, groups)
-    auc = R.area_under_roc(R.threshold_counts(rows, groups), groups)
-    return join_on_groups(summary, auc, groups, "left").select(
+    return R.summary_and_auc(rows, ["model_id", "month"]).select(
         "model_id", "month", "n_rows", "mean_p", "good_rate", "mean_log_loss", "area_under_roc"
     )
 
@@ -183,10 +179,7 @@ def performance_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     row): volume, good rate, mean score and area under ROC."""
     states = current_state(inputs.extracts(spark, base_dir)).select(KEY, "BorrowerState")
     rows = _usable(spark, base_dir).join(states, KEY, "inner")
-    groups = ["model_id", "BorrowerState"]
-    summary = R.score_summary(rows, groups)
-    auc = R.area_under_roc(R.threshold_counts(rows, groups), groups)
-    return join_on_groups(summary, auc, groups, "left").select(
+    return R.summary_and_auc(rows, ["model_id", "BorrowerState"]).select(
         "model_id", "BorrowerState", "n_rows", "good_rate", "mean_p", "area_under_roc"
     )
 
@@ -212,9 +205,9 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
         common.select(*pairs, F.lit("b").alias("side"), F.col("p_b").alias("p"), F.col("y_a").alias("label"))
     )
     groups = [*pairs, "side"]
-    auc = R.area_under_roc(R.threshold_counts(long, groups), groups)
-    loss = long.groupBy(*groups).agg(F.count("*").alias("n"), F.avg(clipped_log_loss("p", "label")).alias("ll"))
-    per_side = join_on_groups(loss, auc, groups, "left")
+    per_side = R.summary_and_auc(long, groups).select(
+        *groups, F.col("n_rows").alias("n"), F.col("mean_log_loss").alias("ll"), "area_under_roc"
+    )
     wide = per_side.groupBy(*pairs).agg(
         F.max(F.when(F.col("side") == "a", F.col("n"))).alias("n_listings"),
         F.max(F.when(F.col("side") == "a", F.col("area_under_roc"))).alias("auc_a"),
