@@ -1,0 +1,99 @@
+"""The lasso fit as a quasi-Newton solver with an L1 shrinkage step computes it.
+
+When an L1 shrinkage step is used as the penalty of a quasi-Newton solver,
+the solver follows the gradient of the log loss plus, per scaled weight v,
+the difference between v and its soft-threshold, which is clip(v, -λ, λ):
+the gradient of the Huber function H(v) = v²/2 for |v| <= λ, λ|v| - λ²/2
+otherwise.  The point it converges to therefore minimises
+
+    mean log loss(p = 1 / (1 + exp(-v.z))) + Σ_j H(v_j),   z_j = x_j / s_j,
+
+a smooth convex objective with no exact zeros (weights inside [-λ, λ] are
+shrunk like a ridge).  This module computes that minimiser exactly with
+damped Newton steps.  Each step is two Spark aggregates over the training
+rows: one for the gradient and Hessian (10 + 55 sums), one that evaluates
+the objective at every candidate step length at once.  Only these sums reach
+the driver, where a 10 x 10 system is solved.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendwise.spec import FEATURES
+
+STEP_LENGTHS = tuple(0.5**k for k in range(12))
+
+
+def _margin(v: np.ndarray, z: Sequence[Column]) -> Column:
+    total = F.lit(0.0)
+    for vj, zj in zip(v, z, strict=True):
+        total = total + F.lit(float(vj)) * zj
+    return total
+
+
+def _row_loss(m: Column, y: Column) -> Column:
+    # log(1 + e^m) - y m, written so that no exp overflows.
+    return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - y * m
+
+
+def huber(v: np.ndarray, lam: float) -> float:
+    a = np.abs(v)
+    return float(np.sum(np.where(a <= lam, 0.5 * v * v, lam * a - 0.5 * lam * lam)))
+
+
+def fit_smoothed_lasso(
+    train: DataFrame,
+    sigma: Sequence[float],
+    reg_param: float,
+    features: Sequence[str] = FEATURES,
+    max_steps: int = 50,
+    tol: float = 1e-10,
+) -> np.ndarray:
+    """Scaled weights v minimising mean log loss + Σ Huber_λ(v_j)."""
+    s = np.array([x if x > 0 else 1.0 for x in sigma])
+    z = [F.col(f) / F.lit(float(sj)) for f, sj in zip(features, s, strict=True)]
+    y = F.col("label")
+    k = len(features)
+    v = np.zeros(k)
+    n = train.count()
+    if n == 0:
+        raise ValueError("no training rows")
+    for _ in range(max_steps):
+        m = _margin(v, z)
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+        r = p - y
+        w = p * (F.lit(1.0) - p)
+        aggs = [F.sum(r * z[j]).alias(f"g{j}") for j in range(k)]
+        aggs += [F.sum(w * z[i] * z[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+        row = train.agg(*aggs).first()
+        grad = np.array([row[f"g{j}"] for j in range(k)]) / n + np.clip(v, -reg_param, reg_param)
+        hess = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] / n
+        hess += np.diag((np.abs(v) <= reg_param).astype(float)) + 1e-12 * np.eye(k)
+        if np.max(np.abs(grad)) < tol:
+            break
+        step = -np.linalg.solve(hess, grad)
+        # Objective at v + t * step for every t, in one pass.
+        trial = train.agg(
+            *[F.sum(_row_loss(_margin(v + t * step, z), y)).alias(f"t{i}") for i, t in enumerate(STEP_LENGTHS)],
+            F.sum(_row_loss(_margin(v, z), y)).alias("now"),
+        ).first()
+        current = trial["now"] / n + huber(v, reg_param)
+        slope = float(grad @ step)
+        chosen = None
+        for i, t in enumerate(STEP_LENGTHS):
+            value = trial[f"t{i}"] / n + huber(v + t * step, reg_param)
+            if value <= current + 1e-4 * t * slope:
+                chosen = t
+                break
+        if chosen is None:
+            break
+        v = v + chosen * step
+    return v

@@ -268,3 +268,42 @@ def approx_score_quantiles(
     return agg.select(
         "model_id", "n_rows", F.inline(F.arrays_zip(lv.alias("q"), F.col("values").alias("value")))
     ).select("model_id", "q", "n_rows", "value")
+
+
+PSI_BINS = 10
+PSI_FLOOR = 1e-4
+
+
+def population_stability(spark: SparkSession, base_dir: str, bins: int = PSI_BINS) -> DataFrame:
+    """Score drift per scorecard and month: the population stability index
+    of the month's score distribution against the scorecard's first month.
+
+    Scores (label ignored, null scores left out) fall in ``bins`` equal-width
+    bins over [0, 1]; with shares a (month) and e (first month), floored at
+    1e-4 so empty bins stay finite, PSI = sum (a - e) ln(a / e).  The first
+    month has PSI 0.  Everything is aggregated to (scorecard, month, bin)
+    before any join, so the joined tables are tiny.
+    """
+    rows = inputs.score_outcomes(spark, base_dir).filter(F.col("p").isNotNull())
+    b = F.least(F.greatest(F.floor(F.col("p") * F.lit(float(bins))), F.lit(0)), F.lit(bins - 1)).cast("int")
+    per_bin = rows.groupBy("model_id", F.trunc(F.to_date("scored_at"), "month").alias("month"), b.alias("bin")).agg(
+        F.count("*").alias("n")
+    )
+    months = per_bin.groupBy("model_id", "month").agg(F.sum("n").alias("n_rows"))
+    first = months.groupBy("model_id").agg(F.min("month").alias("first_month"))
+    base = per_bin.join(first, "model_id").filter(F.col("month") == F.col("first_month")).join(
+        months.withColumnRenamed("month", "first_month").withColumnRenamed("n_rows", "base_rows"), ["model_id", "first_month"]
+    ).select("model_id", "bin", (F.col("n") / F.col("base_rows")).alias("e"))
+    grid = months.join(first, "model_id").withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    shares = (
+        grid.join(per_bin, ["model_id", "month", "bin"], "left")
+        .join(base, ["model_id", "bin"], "left")
+        .select(
+            "model_id", "month", "first_month", "n_rows",
+            F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("n_rows"), F.lit(PSI_FLOOR)).alias("a"),
+            F.greatest(F.coalesce(F.col("e"), F.lit(0.0)), F.lit(PSI_FLOOR)).alias("e"),
+        )
+    )
+    return shares.groupBy("model_id", "month", "first_month", "n_rows").agg(
+        F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi")
+    ).select("model_id", "month", "n_rows", "first_month", "psi")

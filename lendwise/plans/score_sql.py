@@ -134,3 +134,17 @@ SELECT x.model_a, x.model_b, x.n AS n_listings, aa.area_under_roc AS auc_a, ab.a
 FROM ll x JOIN ll y ON x.model_a = y.model_a AND x.model_b = y.model_b AND x.side = 'a' AND y.side = 'b'
 JOIN auc_v aa ON aa.model_a = x.model_a AND aa.model_b = x.model_b AND aa.side = 'a'
 JOIN auc_v ab ON ab.model_a = x.model_a AND ab.model_b = x.model_b AND ab.side = 'b'"""
+
+POPULATION_STABILITY_SQL = """WITH s AS (SELECT model_id, CAST(date_trunc('month', scored_at) AS DATE) AS month,
+                  CAST(least(greatest(floor(p * 10), 0), 9) AS INTEGER) AS bin FROM score_outcomes WHERE p IS NOT NULL),
+pb AS (SELECT model_id, month, bin, count(*) AS n FROM s GROUP BY ALL),
+m AS (SELECT model_id, month, count(*) AS n_rows FROM s GROUP BY ALL),
+f AS (SELECT model_id, min(month) AS first_month FROM m GROUP BY ALL),
+e AS (SELECT pb.model_id, pb.bin, pb.n / m.n_rows AS e FROM pb JOIN f ON pb.model_id = f.model_id AND pb.month = f.first_month
+      JOIN m ON m.model_id = pb.model_id AND m.month = pb.month),
+g AS (SELECT m.model_id, m.month, m.n_rows, f.first_month, CAST(unnest(range(10)) AS INTEGER) AS bin FROM m JOIN f USING (model_id)),
+sh AS (SELECT g.model_id, g.month, g.n_rows, g.first_month,
+              greatest(coalesce(pb.n, 0) / g.n_rows, 1e-4) AS a, greatest(coalesce(e.e, 0), 1e-4) AS e
+       FROM g LEFT JOIN pb ON pb.model_id = g.model_id AND pb.month = g.month AND pb.bin = g.bin
+       LEFT JOIN e ON e.model_id = g.model_id AND e.bin = g.bin)
+SELECT model_id, month, n_rows, first_month, sum((a - e) * ln(a / e)) AS psi FROM sh GROUP BY ALL"""

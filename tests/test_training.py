@@ -102,3 +102,16 @@ def test_report_has_every_section(spark):
     counts = {r["metric"]: r["value"] for r in rows if r["section"] == "counts"}
     assert counts["valid"] + counts["not_numeric"] + counts["non_finite"] + counts["missing_key"] == counts["data_rows"]
     assert counts["train"] + counts["validation"] + counts["test"] == counts["valid"]
+
+
+def test_published_lasso_is_stationary(spark, train_arrays):
+    X, y, s = train_arrays
+    lam = 1e-2
+    rows = {r["position"]: r for r in M.train_logistic_l1_as_published(spark, BASE, reg_param=lam).collect()}
+    v = np.array([rows[j]["scaled_weight"] for j in range(10)])
+    Z = X / s
+    p = 1 / (1 + np.exp(-Z @ v))
+    grad = Z.T @ (p - y) / len(y) + np.clip(v, -lam, lam)
+    assert np.max(np.abs(grad)) < 1e-7
+    for j in range(10):
+        assert rows[j]["weight"] * s[j] == pytest.approx(v[j], rel=1e-12)
