@@ -115,3 +115,18 @@ def test_published_lasso_is_stationary(spark, train_arrays):
     assert np.max(np.abs(grad)) < 1e-7
     for j in range(10):
         assert rows[j]["weight"] * s[j] == pytest.approx(v[j], rel=1e-12)
+
+
+def test_test_split_never_affects_selection(spark):
+    rows = inputs.valid_split(spark, BASE)
+    cells = T.read_cells(inputs.tuning_grid(spark, BASE), ["candidate"])
+    fitted = T.fit_cells(rows.filter("split = 'train'"), cells)
+    losses = {r["key"]: r["mean_log_loss"] for r in
+              T.losses_by_split(rows.filter("split = 'validation'"), {f.cell.cell_id: f.weights for f in fitted}).collect()}
+    # Flip every test label: fits and validation losses cannot change.
+    flipped = rows.withColumn("label", F.when(F.col("split") == "test", 1.0 - F.col("label")).otherwise(F.col("label")))
+    fitted2 = T.fit_cells(flipped.filter("split = 'train'"), cells)
+    losses2 = {r["key"]: r["mean_log_loss"] for r in
+               T.losses_by_split(flipped.filter("split = 'validation'"), {f.cell.cell_id: f.weights for f in fitted2}).collect()}
+    assert T.select_winner(losses) == T.select_winner(losses2)
+    assert losses == pytest.approx(losses2)
