@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators.joins import join_on_groups
 
-# Buckets used to split the running sums of scores in [0, 1].
-RANK_BUCKETS = 1024
+# Buckets used to split the running sums of scores in [0, 1].  Only buckets
+# that hold a score appear, so the bucket-totals table has at most this many
+# rows per group; with 2^16 buckets even 10^10 distinct scores leave about
+# 10^5 per bucket window.
+RANK_BUCKETS = 1 << 16
 # Score bins used by the approximate metrics.
 APPROX_BINS = 4096
 
