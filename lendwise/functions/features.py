@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 
 from lendwise.spec import GOOD_STATUSES
 
-# A plain decimal number: optional sign, digits before and/or after a point,
-# optional exponent.  The special values NaN and (signed) Infinity also parse.
-# Surrounding white space is allowed.
-NUMBER_PATTERN = (
-    r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
-)
+# The special values that parse, spelled exactly (surrounding white space aside).
+SPECIAL_VALUES = ("NaN", "Infinity", "+Infinity", "-Infinity")
 
 _INF = float("inf")
 
@@ -41,13 +37,17 @@ def parse_number(text: str | Column) -> Column:
 
     Surrounding white space is ignored.  Thousands separators, 'N/A' and any
     other text give null rather than an error, so one bad field never stops a
-    job.  'NaN' and 'Infinity' parse to those values; callers decide whether
-    they are acceptable.
+    job.  'NaN' and 'Infinity' (signed) parse to those values only when
+    spelled exactly; a number too large for a double parses to infinity.
+
+    The cast decides the common case; the text is inspected only when the
+    result is not finite, which keeps the expression cheap even where the
+    optimizer repeats it inside filters.
     """
     text = _col(text)
-    # The cast itself ignores surrounding white space; the pattern decides
-    # which texts are numbers, so the cast's own extra forms never leak in.
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    spelled = F.trim(text).isin(list(SPECIAL_VALUES)) | text.rlike("[0-9]")
+    return F.when(finite(value) | (value.isNotNull() & spelled), value)
 
 
 def finite(c: str | Column) -> Column:

@@ -115,11 +115,12 @@ def tag_parse_outcome(
         .when(any_non_finite, first_failing(non_finite))
     )
     ordered = [spec.key, *[c for c in keep if c != spec.key], "label", *spec.features]
-    return base.select(
-        *ordered,
-        reason.alias("reject_reason"),
-        column.alias("reject_column"),
-    )
+    # The outcome comes out of a one-row generator over the parsed columns.
+    # A filter on it (valid or rejected rows) then stays above the generator
+    # instead of being pushed down into the parsing projection, where the
+    # optimizer would repeat every parse expression inside the predicate.
+    outcome = F.inline(F.array(F.struct(reason.alias("reject_reason"), column.alias("reject_column"))))
+    return base.select(*ordered, outcome)
 
 
 def valid_rows(tagged: DataFrame, spec: LoanSpec = DEFAULT_SPEC) -> DataFrame:
