@@ -159,30 +159,28 @@ def ingest_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per extract file: data rows, header lines, valid and rejected rows,
     distinct listings and exact repeats.
 
-    Exact repeats are found by grouping identical rows per file (a partial
-    aggregation), never by collecting a file's rows.
+    One grouping of identical rows (nulls equal) with their multiplicity
+    carries everything: the grouping's map-side stage collapses repeats
+    before the shuffle, and each distinct row is parsed once.
     """
-    raw = inputs.extracts(spark, base_dir)
+    raw = inputs.extracts(spark, base_dir).select(*RAW_COLUMNS)
+    rows = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_c"))
     is_header = V.header_condition()
-    headers = raw.filter(is_header).groupBy(FILE).agg(F.count("*").alias("header_rows"))
-    tagged = V.tag_parse_outcome(V.drop_header_rows(raw))
+    tagged = V.tag_parse_outcome(rows.filter(~is_header), keep=(FILE, "_c"))
     outcome = tagged.groupBy(FILE).agg(
-        F.count("*").alias("data_rows"),
-        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("valid_rows"),
-        F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejected_rows"),
-    )
-    # Identical rows collapse into one group; nulls compare equal in grouping.
-    distinct_rows = (
-        V.drop_header_rows(raw).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("c"))
-        .groupBy(FILE).agg(F.count("*").alias("distinct_rows"), F.count(KEY).alias("distinct_keyed_rows"))
+        F.sum("_c").alias("data_rows"),
+        F.count("*").alias("distinct_rows"),
+        F.sum(F.when(F.col("reject_reason").isNull(), F.col("_c")).otherwise(0)).alias("valid_rows"),
+        F.sum(F.when(F.col("reject_reason").isNotNull(), F.col("_c")).otherwise(0)).alias("rejected_rows"),
     )
+    headers = rows.filter(is_header).groupBy(FILE).agg(F.sum("_c").alias("header_rows"))
     keys = (
-        V.drop_header_rows(raw).filter(F.col(KEY).isNotNull()).groupBy(FILE, KEY).agg(F.lit(1).alias("o"))
+        rows.filter(~is_header & F.col(KEY).isNotNull()).groupBy(FILE, KEY).agg(F.lit(1).alias("o"))
         .groupBy(FILE).agg(F.count("*").alias("distinct_keys"))
     )
-    files = raw.select(FILE).distinct()
+    files = rows.select(FILE).distinct()
     out = files
-    for part in (outcome, headers, distinct_rows, keys):
+    for part in (outcome, headers, keys):
         out = join_on_groups(out, part, [FILE], "left")
 
     def z(c: str):

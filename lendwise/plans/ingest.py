@@ -31,8 +31,9 @@ class IngestResult:
 
 
 def run_ingest(raw: DataFrame, out_dir: str) -> IngestResult:
-    """Validate every data row; write valid rows to ``out_dir/features`` and
-    rejected rows to ``out_dir/quarantine``; return the counts.
+    """Validate every data row; write valid rows to ``out_dir/features``,
+    rejected rows to ``out_dir/quarantine`` and the data, header, valid and
+    rejected counts to ``out_dir/counts``; return the counts.
 
     Fails at once, naming them, when required input columns are absent.
     The parse runs once: the tagged rows are persisted for both writes.
@@ -47,7 +48,9 @@ def run_ingest(raw: DataFrame, out_dir: str) -> IngestResult:
     headers = raw.select(DEFAULT_SPEC.key).filter(header_condition()).count()
     n_valid = spark.read.parquet(f"{out_dir}/features").count()
     n_rejected = spark.read.parquet(f"{out_dir}/quarantine").count()
-    return IngestResult(out_dir, n_valid + n_rejected, headers, n_valid, n_rejected)
+    result = IngestResult(out_dir, n_valid + n_rejected, headers, n_valid, n_rejected)
+    spark.createDataFrame([tuple(ingest_counts(result).values())], "data_rows bigint, header_rows bigint, valid_rows bigint, rejected_rows bigint").coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/counts")
+    return result
 
 
 def loan_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -134,3 +134,17 @@ def test_column_order_does_not_matter(spark):
 def test_repeats_are_kept(spark):
     df = frame(spark, [BASE, BASE, BASE])
     assert valid_rows(tag_parse_outcome(df)).count() == 3
+
+
+def test_ingest_writes_tables_and_counts(spark, scratch_dir):
+    from lendwise.plans.ingest import run_ingest
+
+    header = {c: c for c in RAW_COLUMNS}
+    rows = [BASE, BASE, {**BASE, "LoanOriginalAmount": "0"}, header, {**BASE, "ListingKey": None}]
+    out = f"{scratch_dir}/ingest"
+    result = run_ingest(frame(spark, rows), out)
+    assert (result.data_rows, result.header_rows, result.valid_rows, result.rejected_rows) == (4, 1, 2, 2)
+    counts = spark.read.parquet(f"{out}/counts").first()
+    assert tuple(counts) == (4, 1, 2, 2)
+    reasons = sorted(r["reject_reason"] for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert reasons == ["missing_key", "non_finite"]
