@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.features import loan_label
 from lendwise.operators import events as E
 from lendwise.operators.listings import current_state, version_changes
+from lendwise.operators.vintages import loss_curve, roll_rates_by_vintage
 from lendwise.plans import inputs
 from lendwise.spec import KEY
 
@@ -75,3 +76,17 @@ def extract_event_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
     cur = current_state(inputs.extracts(spark, base_dir)).select(KEY, loan_label("LoanStatus").alias("extract_label"))
     feed = loan_status_upsert(spark, base_dir).select(KEY, loan_label("LoanStatus").alias("event_label"))
     return cur.join(feed, KEY).groupBy("extract_label", "event_label").agg(F.count("*").alias("n_listings"))
+
+
+def roll_rate_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roll-rate matrix of the status feed per origination quarter of the
+    listing's current extract row."""
+    cur = current_state(inputs.extracts(spark, base_dir))
+    return roll_rates_by_vintage(inputs.status_events(spark, base_dir), cur)
+
+
+def delinquency_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative charge-off/default rate per origination quarter by months
+    since origination."""
+    cur = current_state(inputs.extracts(spark, base_dir))
+    return loss_curve(inputs.status_events(spark, base_dir), cur)

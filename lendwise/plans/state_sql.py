@@ -96,3 +96,31 @@ us AS (SELECT u.*, cur.BorrowerState FROM u JOIN cur ON u.ListingKey = cur.Listi
 m AS (SELECT model_id, BorrowerState, count(*) AS n_rows, avg(label) AS good_rate, avg(p) AS mean_p FROM us GROUP BY ALL)
 SELECT m.model_id, m.BorrowerState, n_rows, good_rate, mean_p, area_under_roc
 FROM m JOIN auc_v ON m.model_id = auc_v.model_id AND m.BorrowerState IS NOT DISTINCT FROM auc_v.BorrowerState"""
+
+ROLL_RATE_BY_VINTAGE_SQL = f"""WITH {CURRENT_CTE}, {FIRST_CTE},
+seq AS (SELECT ListingKey, LoanStatus AS to_status,
+               lag(LoanStatus) OVER (PARTITION BY ListingKey ORDER BY event_time, event_id) AS from_status,
+               row_number() OVER (PARTITION BY ListingKey ORDER BY event_time, event_id) AS rn
+        FROM first WHERE LoanStatus IS NOT NULL),
+c AS (SELECT cur.LoanOriginationQuarter, from_status, to_status, count(*) AS n_transitions,
+             count(DISTINCT seq.ListingKey) AS n_listings
+      FROM seq LEFT JOIN cur ON seq.ListingKey = cur.ListingKey WHERE rn > 1 GROUP BY ALL)
+SELECT *, n_transitions / sum(n_transitions) OVER (PARTITION BY LoanOriginationQuarter, from_status) AS roll_rate FROM c"""
+
+DELINQUENCY_CURVE_SQL = f"""WITH {CURRENT_CTE}, {FIRST_CTE},
+loss AS (SELECT ListingKey, min(event_time) AS t FROM first WHERE LoanStatus IN ('Chargedoff', 'Defaulted') GROUP BY ALL),
+cohort AS (SELECT ListingKey, LoanOriginationQuarter, CAST(try_strptime(substr(trim(LoanOriginationDate), 1, 10), '%Y-%m-%d') AS DATE) AS o
+           FROM cur WHERE regexp_full_match(trim(LoanOriginationDate), '(\\d{{4}}-\\d{{2}}-\\d{{2}})( \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?)?')),
+placed AS (SELECT LoanOriginationQuarter,
+                  CASE WHEN loss.t IS NOT NULL THEN greatest(0,
+                    (year(loss.t) - year(o)) * 12 + month(loss.t) - month(o) - CASE WHEN day(loss.t) < day(o) THEN 1 ELSE 0 END) END AS m
+           FROM cohort LEFT JOIN loss ON cohort.ListingKey = loss.ListingKey WHERE o IS NOT NULL),
+sizes AS (SELECT LoanOriginationQuarter, count(*) AS n_listings, coalesce(max(m), 0) AS last FROM placed GROUP BY ALL),
+grid AS (SELECT LoanOriginationQuarter, n_listings, unnest(range(0, last + 1)) AS m FROM sizes),
+news AS (SELECT LoanOriginationQuarter, m, count(*) AS n FROM placed WHERE m IS NOT NULL GROUP BY ALL),
+j AS (SELECT grid.LoanOriginationQuarter, CAST(grid.m AS INTEGER) AS months_since_origination, n_listings,
+             coalesce(news.n, 0) AS n_new_losses
+      FROM grid LEFT JOIN news ON grid.LoanOriginationQuarter IS NOT DISTINCT FROM news.LoanOriginationQuarter AND grid.m = news.m)
+SELECT *, CAST(sum(n_new_losses) OVER (PARTITION BY LoanOriginationQuarter ORDER BY months_since_origination) AS BIGINT) AS n_losses,
+       sum(n_new_losses) OVER (PARTITION BY LoanOriginationQuarter ORDER BY months_since_origination) / n_listings AS loss_rate
+FROM j"""
