@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators.validation import drop_header_rows, header_condition, rejected_rows, tag_parse_outcome, valid_rows
@@ -36,15 +35,15 @@ def run_ingest(raw: DataFrame, out_dir: str) -> IngestResult:
     rejected counts to ``out_dir/counts``; return the counts.
 
     Fails at once, naming them, when required input columns are absent.
-    The parse runs once: the tagged rows are persisted for both writes.
+    Each write re-reads the column-pruned scan and re-runs the parse, which
+    is built-in column expressions; that costs less than holding the whole
+    parsed table on executor disks between the writes, and a lost executor
+    costs only its own tasks.
     """
     spark = raw.sparkSession
-    tagged = tag_parse_outcome(drop_header_rows(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid_rows(tagged).write.mode("errorifexists").parquet(f"{out_dir}/features")
-        rejected_rows(tagged).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    finally:
-        tagged.unpersist()
+    tagged = tag_parse_outcome(drop_header_rows(raw))
+    valid_rows(tagged).write.mode("errorifexists").parquet(f"{out_dir}/features")
+    rejected_rows(tagged).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     headers = raw.select(DEFAULT_SPEC.key).filter(header_condition()).count()
     n_valid = spark.read.parquet(f"{out_dir}/features").count()
     n_rejected = spark.read.parquet(f"{out_dir}/quarantine").count()
