@@ -7,6 +7,8 @@ rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,24 @@ def current_state(raw: DataFrame) -> DataFrame:
     )
 
 
+def current_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The key and ``columns`` of each listing's current row (as chosen by
+    :func:`current_state`), reading only the columns up to the last of them
+    in export order.
+
+    The current row is the greatest (month, file, row) tuple, and tuples
+    compare column by column, so cutting every tuple after a column keeps
+    the winner's values up to that column: later columns never decide them.
+    """
+    order = [c for c in raw.columns if c != FILE]
+    missing = [c for c in columns if c not in order]
+    if missing:
+        raise ValueError(f"extract columns not found: {missing}")
+    last = max(order.index(c) for c in columns)
+    keep = order[: last + 1] if KEY in order[: last + 1] else [KEY, *order[: last + 1]]
+    return current_state(raw.select(*keep, FILE)).select(KEY, *[c for c in columns if c != KEY])
+
+
 def version_changes(raw: DataFrame, status: str = "LoanStatus") -> DataFrame:
     """Listings in at least two extract files, with their oldest and newest status."""
     per_file = keyed_data_rows(raw).groupBy(KEY, FILE).agg(F.max(status).alias("s"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators import ranking as R
-from lendwise.operators.listings import current_state
+from lendwise.operators.listings import current_columns
 from lendwise.operators.scoring import load_scorecards, one_per_file, score_all
 from lendwise.plans import inputs
 from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
@@ -177,7 +177,7 @@ def monthly_scorecard_performance(spark: SparkSession, base_dir: str) -> DataFra
 def performance_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scorecard and borrower state (from each listing's current extract
     row): volume, good rate, mean score and area under ROC."""
-    states = current_state(inputs.extracts(spark, base_dir)).select(KEY, "BorrowerState")
+    states = current_columns(inputs.extracts(spark, base_dir), ["BorrowerState"])
     rows = _usable(spark, base_dir).join(states, KEY, "inner")
     return R.summary_and_auc(rows, ["model_id", "BorrowerState"]).select(
         "model_id", "BorrowerState", "n_rows", "good_rate", "mean_p", "area_under_roc"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.features import loan_label
 from lendwise.operators import events as E
-from lendwise.operators.listings import current_state, version_changes
+from lendwise.operators.listings import current_columns, current_state, version_changes
 from lendwise.operators.vintages import loss_curve, roll_rates_by_vintage
 from lendwise.plans import inputs
 from lendwise.spec import KEY
@@ -33,7 +33,7 @@ def listing_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vintage_good_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good-loan rate per origination quarter over current listing rows."""
-    cur = current_state(inputs.extracts(spark, base_dir))
+    cur = current_columns(inputs.extracts(spark, base_dir), ["LoanStatus", "LoanOriginationQuarter"])
     return (
         cur.groupBy("LoanOriginationQuarter")
         .agg(F.count("*").alias("n_listings"), F.sum(loan_label("LoanStatus")).cast("bigint").alias("n_good"))
@@ -73,7 +73,9 @@ def status_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime | str =
 
 def extract_event_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Agreement of extract and feed on good/bad, per label pair."""
-    cur = current_state(inputs.extracts(spark, base_dir)).select(KEY, loan_label("LoanStatus").alias("extract_label"))
+    cur = current_columns(inputs.extracts(spark, base_dir), ["LoanStatus"]).select(
+        KEY, loan_label("LoanStatus").alias("extract_label")
+    )
     feed = loan_status_upsert(spark, base_dir).select(KEY, loan_label("LoanStatus").alias("event_label"))
     return cur.join(feed, KEY).groupBy("extract_label", "event_label").agg(F.count("*").alias("n_listings"))
 
@@ -81,12 +83,12 @@ def extract_event_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
 def roll_rate_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roll-rate matrix of the status feed per origination quarter of the
     listing's current extract row."""
-    cur = current_state(inputs.extracts(spark, base_dir))
+    cur = current_columns(inputs.extracts(spark, base_dir), ["LoanOriginationQuarter"])
     return roll_rates_by_vintage(inputs.status_events(spark, base_dir), cur)
 
 
 def delinquency_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative charge-off/default rate per origination quarter by months
     since origination."""
-    cur = current_state(inputs.extracts(spark, base_dir))
+    cur = current_columns(inputs.extracts(spark, base_dir), ["LoanOriginationDate", "LoanOriginationQuarter"])
     return loss_curve(inputs.status_events(spark, base_dir), cur)
