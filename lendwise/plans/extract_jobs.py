@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lendwise.functions.features import loan_label as label_expr
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators import validation as V
-from lendwise.operators.joins import join_on_groups
 from lendwise.operators.split import SPLITS, assign_split
 from lendwise.plans import inputs
 from lendwise.spec import DEFAULT_SEED, DEFAULT_SPEC, FEATURES, FILE, KEY, RAW_COLUMNS
@@ -159,29 +158,34 @@ def ingest_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per extract file: data rows, header lines, valid and rejected rows,
     distinct listings and exact repeats.
 
-    One grouping of identical rows (nulls equal) with their multiplicity
-    carries everything: the grouping's map-side stage collapses repeats
-    before the shuffle, and each distinct row is parsed once.
+    One scan feeds one chain of groupings: identical rows (nulls equal) with
+    their multiplicity, so repeats collapse map-side and each distinct row
+    is parsed once; then per (file, listing), so a hot listing is combined
+    before its shuffle; then per file.
     """
     raw = inputs.extracts(spark, base_dir).select(*RAW_COLUMNS)
-    rows = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_c"))
-    is_header = V.header_condition()
-    tagged = V.tag_parse_outcome(rows.filter(~is_header), keep=(FILE, "_c"))
-    outcome = tagged.groupBy(FILE).agg(
-        F.sum("_c").alias("data_rows"),
-        F.count("*").alias("distinct_rows"),
-        F.sum(F.when(F.col("reject_reason").isNull(), F.col("_c")).otherwise(0)).alias("valid_rows"),
-        F.sum(F.when(F.col("reject_reason").isNotNull(), F.col("_c")).otherwise(0)).alias("rejected_rows"),
+    rows = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_c")).withColumn("_h", V.header_condition())
+    tagged = V.tag_parse_outcome(rows, keep=(FILE, "_c", "_h"))
+    data = ~F.col("_h")
+    valid = data & F.col("reject_reason").isNull()
+    rejected = data & F.col("reject_reason").isNotNull()
+
+    def total(cond, value=F.col("_c")):
+        return F.sum(F.when(cond, value).otherwise(0))
+
+    per_key = tagged.groupBy(FILE, KEY).agg(
+        total(data).alias("data_rows"),
+        total(data, F.lit(1)).alias("distinct_rows"),
+        total(F.col("_h")).alias("header_rows"),
+        total(valid).alias("valid_rows"),
+        total(rejected).alias("rejected_rows"),
     )
-    headers = rows.filter(is_header).groupBy(FILE).agg(F.sum("_c").alias("header_rows"))
-    keys = (
-        rows.filter(~is_header & F.col(KEY).isNotNull()).groupBy(FILE, KEY).agg(F.lit(1).alias("o"))
-        .groupBy(FILE).agg(F.count("*").alias("distinct_keys"))
+    counted = ["data_rows", "distinct_rows", "header_rows", "valid_rows", "rejected_rows"]
+    is_listing = F.col(KEY).isNotNull() & (F.col("data_rows") > 0)
+    out = per_key.groupBy(FILE).agg(
+        *[F.sum(c).alias(c) for c in counted],
+        F.count(F.when(is_listing, 1)).alias("distinct_keys"),
     )
-    files = rows.select(FILE).distinct()
-    out = files
-    for part in (outcome, headers, keys):
-        out = join_on_groups(out, part, [FILE], "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
