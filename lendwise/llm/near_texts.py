@@ -58,6 +58,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     )
 
 
+def keep_first_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates.
+
+    The document with the group's smallest id stays.  Rows that repeat an id
+    count as one document, of which one row stays; rows without an id all do.
+    """
+    judged = settle(near_duplicates(docs, width, percent, id_col, text_col), "near-texts")
+    dropped = judged.where("NOT kept").select(F.col(id_col).alias("dropped_id")).distinct()
+    left = docs.join(small_side(settle(dropped, "near-texts")), F.col(id_col) == F.col("dropped_id"), "left_anti")
+    if judged.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty():
+        return left
+    named = left.where(F.col(id_col).isNotNull())
+    return named.dropDuplicates([id_col]).unionByName(left.where(F.col(id_col).isNull()))
+
+
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
     """Per row: set size, a 128-bit print of the whole set, sketch and bands."""
     schema = "id bigint, n_shingles bigint, print_a bigint, print_b bigint, sketch binary, bands array<bigint>"
