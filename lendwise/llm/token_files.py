@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendwise.llm.byte_bpe import int_lists
+from lendwise.llm.text_pieces import piece_starts
 
 #: Distinct words that a worker remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
 _APART = b""
+
+
+def _byte_letters() -> dict[int, int]:
+    """The visible character that stands for each byte in the vocabulary:
+    itself where it has a shape in Latin-1, else the next one from 256 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {byte: 256 + i for i, byte in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
 ORC_OPTIONS = {
     "compression": "zstd", "orc.stripe.size": str(64 << 20), "orc.row.index.stride": "1000",
     "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
@@ -45,7 +58,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         (self.line_feed,) = tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -70,7 +83,8 @@ class WordIds(dict):
         return made
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words together, each after a line feed that tells them apart."""
+        """Split words together, each after a line feed that tells them apart, and
+        give the pieces to the tokenizer's model."""
         solid = []
         for word in words:
             bare = word[1:] if word[:1] == "\n" else word
@@ -79,9 +93,12 @@ class WordIds(dict):
             else:
                 self[word] = _APART
         text = "".join([word if word[0] == "\n" else "\n " + word for word in solid])
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        starts = np.flatnonzero(ids == self.line_feed)
-        packed, bounds = ids.tobytes(), (4 * np.append(starts, len(ids))).tolist()
+        letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        feed, tokenize, ids = self.line_feed, self.model.tokenize, []
+        for start, end in pairwise(piece_starts(text).tolist()):
+            ids += [token.id for token in tokenize(letters[start:end])]
+        ids = np.array(ids, "<u4")
+        packed, bounds = ids.tobytes(), (4 * np.append(np.flatnonzero(ids == feed), len(ids))).tolist()
         for word, start, end in zip(solid, bounds[:-1], bounds[1:], strict=True):
             self[word] = packed[start if word[0] == "\n" else start + 4 : end]
 
