@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two long columns, ``a`` and ``b``; ``component`` is the
     smallest node reachable.  A component's smallest node, like a node without
-    edges, has no row.  Alternates two steps until nothing changes: every node
+    edges, has no row.  Alternates two steps until only stars are left: every node
     hands its larger neighbours to its smallest one, then its smaller
     neighbours.  Each step is a grouped minimum and a join on the node, so a
     node with very many edges is combined before the shuffle and split in the
@@ -23,8 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct(),
         "components",
     )
-    seen = _content(stars)
-    while seen[0]:
+    while not _finished(stars):
         both = stars.unionByName(stars.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy("node").agg(F.min("component").alias("least")).withColumn("least", F.least("node", "least"))
         larger = both.join(least, "node").where("component > node").select(F.col("component").alias("node"), F.col("least").alias("component"))
@@ -32,13 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = larger.groupBy("node").agg(F.min("component").alias("least"))
         smaller = larger.join(least, "node").where("component != least").select(F.col("component").alias("node"), F.col("least").alias("component"))
         stars = settle(smaller.unionByName(least.withColumnRenamed("least", "component")).distinct(), "components")
-        before, seen = seen, _content(stars)
-        if seen == before:
-            break
     return stars
 
 
-def _content(stars: DataFrame) -> tuple[int, int | None]:
-    """Row count and an order-free checksum."""
-    row = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+def _finished(stars: DataFrame) -> bool:
+    """Whether every node has one component, which has none itself."""
+    ends = stars.select(F.col("node").alias("end"), F.lit(1).alias("links"), F.lit(0).alias("centre")).unionByName(
+        stars.select(F.col("component").alias("end"), F.lit(0).alias("links"), F.lit(1).alias("centre"))
+    )
+    return ends.groupBy("end").agg(F.sum("links").alias("links"), F.max("centre").alias("centre")).where("links + centre > 1").isEmpty()

@@ -35,22 +35,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     an id count as one document, linked by the text of any of them.
     """
     signed = settle(_signatures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), width), "near-texts")
-    sets = settle(
-        signed.where("n_shingles > 0 AND id IS NOT NULL")
-        .groupBy("n_shingles", "print_a", "print_b")
-        .agg(F.min(F.struct("id", "sketch", "bands")).alias("first"))
-        .select("n_shingles", "print_a", "print_b", "first.*"),
-        "near-texts",
-    )
+    prints = ["n_shingles", "print_a", "print_b"]
+    firsts = settle(signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*prints).agg(F.min("id").alias("id")), "near-texts")
+    sets = signed.join(small_side(firsts), [*prints, "id"])
     clusters = settle(connected_components(_proposals(sets, percent / 100)), "near-texts")
     links = _verified(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), clusters, width, percent)
     found = connected_components(links)
-    resolved = sets.select("n_shingles", "print_a", "print_b", F.col("id").alias("node")).join(found, "node", "left")
-    resolved = resolved.select("n_shingles", "print_a", "print_b", F.coalesce("component", "node").alias("component"))
+    resolved = firsts.withColumnRenamed("id", "node").join(found, "node", "left").select(*prints, F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (
-        signed.select("id", "n_shingles", "print_a", "print_b")
-        .join(resolved, ["n_shingles", "print_a", "print_b"], "left")
+        signed.select("id", *prints)
+        .join(resolved, prints, "left")
         .select(
             F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
             F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),

@@ -75,15 +75,13 @@ def band_keys(sketches: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-_GRID = np.linspace(0, 1, 101)
-
-
 def likely_similar(sketches: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, similarity: float) -> np.ndarray:
     """Which of ``pairs`` (a symmetric matrix) may reach ``similarity``.
 
     The most likely Jaccard similarity, given the set sizes and how many
-    registers lead, trail and agree, is compared with ``similarity`` less four
-    standard errors; the sizes alone rule out pairs that cannot reach it.
+    registers lead, trail and agree, must reach ``similarity`` less four
+    standard errors.  The likelihood has one peak, so it lies above that bound
+    if the likelihood rises there.  The sizes alone rule out other pairs.
     """
     n, m = sketches.shape
     least = max(0.0, similarity - 4 * np.sqrt(similarity * (1 - similarity) / m))
@@ -92,19 +90,21 @@ def likely_similar(sketches: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, s
     result = np.zeros((n, n), bool)
     for start in range(0, len(a), 1 << 14):
         i, j = a[start : start + (1 << 14)], b[start : start + (1 << 14)]
-        leads = (sketches[i] > sketches[j]).sum(axis=1)[:, None]
-        trails = (sketches[i] < sketches[j]).sum(axis=1)[:, None]
-        u = (sizes[i] / (sizes[i] + sizes[j]))[:, None]
-        v = 1 - u
-        jaccard = _GRID[None, :] * np.minimum(u / v, v / u)
-        lead, trail = _ahead(u - v * jaccard), _ahead(v - u * jaccard)
-        fits = leads * np.log(lead) + trails * np.log(trail) + (m - leads - trails) * np.log(np.maximum(1 - lead - trail, 1e-12))
-        best = np.take_along_axis(jaccard, fits.argmax(axis=1)[:, None], axis=1)[:, 0]
-        similar = best >= least
-        result[i[similar], j[similar]] = True
+        leads = (sketches[i] > sketches[j]).sum(axis=1)
+        trails = (sketches[i] < sketches[j]).sum(axis=1)
+        u = sizes[i] / (sizes[i] + sizes[j])
+        rises = _fit(least + 1e-4, u, leads, trails, m) >= _fit(least, u, leads, trails, m)
+        result[i[rises], j[rises]] = True
     return result | result.T
 
 
+def _fit(jaccard: float, u: np.ndarray, leads: np.ndarray, trails: np.ndarray, m: int) -> np.ndarray:
+    """Log-likelihood of a similarity, ``u`` being the first set's share of
+    both sets' sizes."""
+    lead, trail = _ahead(u - (1 - u) * jaccard), _ahead(1 - u - u * jaccard)
+    return leads * np.log(lead) + trails * np.log(trail) + (m - leads - trails) * np.log(np.maximum(1 - lead - trail, 1e-12))
+
+
 def _ahead(x: np.ndarray) -> np.ndarray:
     """Probability that a register leads, for the share ``x`` of points."""
     return np.maximum(-np.log(1 - np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE), 1e-12)
