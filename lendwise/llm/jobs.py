@@ -13,6 +13,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from lendwise.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, int_arrays
 from lendwise.llm.chat_format import format_chats, read_chats
@@ -28,13 +29,13 @@ from lendwise.session import new_output_dir
 from lendwise.sources.tables import read_table
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def ids_sha256(ids: pa.Array) -> pa.Array:
     """Digest of token ids as little-endian unsigned 32-bit integers."""
     return pa.array([None if own is None else hashlib.sha256(own.astype("<u4").tobytes()).hexdigest() for own in int_arrays(ids)], pa.string())
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """Checksum of token ids as little-endian unsigned 32-bit integers."""
     return pa.array([None if own is None else zlib.crc32(own.astype("<u4").tobytes()) for own in int_arrays(ids)], pa.int64())

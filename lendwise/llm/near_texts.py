@@ -61,7 +61,8 @@ def keep_first_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     """
     judged = settle(near_duplicates(docs, width, percent, id_col, text_col), "near-texts")
     dropped = judged.where("NOT kept").select(F.col(id_col).alias("dropped_id")).distinct()
-    left = docs.join(small_side(settle(dropped, "near-texts")), F.col(id_col) == F.col("dropped_id"), "left_anti")
+    dropped = small_side(settle(dropped, "near-texts"))
+    left = docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
     if judged.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty():
         return left
     named = left.where(F.col(id_col).isNotNull())

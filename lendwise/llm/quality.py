@@ -127,14 +127,14 @@ def score_quality(docs: DataFrame, classifier: Classifier, host_col: str = "sour
     paths = join_on_groups(paths, hosts.select("site_host", "host_share"), ["site_host"])
     paths = paths.withColumn("path_share", _shrunken(paths, "good", "n", F.col("host_share"), share))
     paths = settle(paths.select("site_host", "site_path", "host_share", "path_share"), "quality")
-    shift = F.log(F.col("path_share") / (1 - F.col("path_share"))) - float(np.log(share / (1 - share)))
     known = small_side(paths)
+    shift = F.log(known["path_share"] / (1 - known["path_share"])) - float(np.log(share / (1 - share)))
     kept = [docs[c] for c in docs.columns if c != into]
     scored = docs.withColumn("__odds", log_odds(F.col(text_col)))
     joined = scored.join(known, scored[host_col].eqNullSafe(known["site_host"]) & scored[path_col].eqNullSafe(known["site_path"]))
     probability = chance(F.col("__odds") + shift)
     struct = F.struct(
-        chance(F.col("__odds")).alias("document"), F.col("host_share").alias("host"), F.col("path_share").alias("path"),
+        chance(F.col("__odds")).alias("document"), known["host_share"].alias("host"), known["path_share"].alias("path"),
         probability.alias("probability"), (probability >= 0.5).alias("keep"),
     )
     return joined.select(*kept, struct.alias(into))
