@@ -112,20 +112,27 @@ class ByteBpe:
         with open(ranks_path or default_ranks(), "rb") as file:
             self.table = file.read()
 
+    def __getstate__(self) -> dict:
+        return {"table": self.table}
+
+    @functools.cached_property
+    def codec(self) -> tuple[Merges, list[bytes]]:
+        return _codec(self.table)
+
     def encode(self, text: str) -> np.ndarray:
-        merges, _ = _codec(self.table)
+        merges, _ = self.codec
         data = text.encode()
         pieces = [data[a:b] for a, b in pairwise(piece_starts(text).tolist())]
         return np.frombuffer(b"".join(map(merges.__getitem__, pieces)), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
-        _, tokens = _codec(self.table)
+        _, tokens = self.codec
         return b"".join(map(tokens.__getitem__, ids.tolist()))
 
     @property
     def size(self) -> int:
         """The first id that no token uses."""
-        return len(_codec(self.table)[1])
+        return len(self.codec[1])
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids", bpe: ByteBpe | None = None) -> DataFrame:

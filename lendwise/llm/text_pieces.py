@@ -10,7 +10,6 @@ composes them needs one step: a comparison with the neighbouring class.
 
 from __future__ import annotations
 
-import functools
 import sys
 import unicodedata
 
@@ -24,14 +23,21 @@ _WHITE_RANGES = ((0x09, 0x0D), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
-@functools.cache
-def _classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
-    for first, last in _WHITE_RANGES:
-        table[first : last + 1] = WHITE
-    table[0x20] = BLANK
-    return table
+_UNSEEN = 255
+_known = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
+for _first, _last in _WHITE_RANGES:
+    _known[_first : _last + 1] = WHITE
+_known[0x20] = BLANK
+
+
+def _classes(points: np.ndarray) -> np.ndarray:
+    """The class of each code point, looked up when first met."""
+    kind = _known[points]
+    if len(kind) and kind.max() == _UNSEEN:
+        for point in np.unique(points[kind == _UNSEEN]).tolist():
+            _known[point] = {"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(point))[0], OTHER)
+        kind = _known[points]
+    return kind
 
 
 def piece_starts(text: str) -> np.ndarray:
@@ -40,7 +46,7 @@ def piece_starts(text: str) -> np.ndarray:
     n = len(points)
     if n == 0:
         return np.zeros(1, np.int64)
-    kind = _classes()[points]
+    kind = _classes(points)
     solid = kind < BLANK
     start = np.ones(n, bool)
     before = kind[:-1]
