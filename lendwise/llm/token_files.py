@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from lendwise.llm.byte_bpe import int_lists
 from lendwise.llm.text_pieces import piece_starts
@@ -28,12 +29,13 @@ CACHED_WORDS = 1_000_000
 _APART = b""
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> np.ndarray:
     """The visible character that stands for each byte in the vocabulary:
     itself where it has a shape in Latin-1, else the next one from 256 on."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {byte: 256 + i for i, byte in enumerate(hidden)}
+    letters = np.arange(256, dtype="<u2")
+    hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    letters[hidden] = 256 + np.arange(len(hidden))
+    return letters
 
 
 _BYTE_LETTERS = _byte_letters()
@@ -47,6 +49,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class PieceIds(dict):
+    """Token ids by piece, as the tokenizer's model gives them."""
+
+    def __init__(self, model: Model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[piece] = packed = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece)])
+        return packed
+
+
 class WordIds(dict):
     """Token ids by word, so that a word met before costs one lookup.
 
@@ -58,7 +74,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.pieces = tokenizer, PieceIds(tokenizer.model)
         (self.line_feed,) = tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -84,7 +100,7 @@ class WordIds(dict):
 
     def _learn(self, words: list[str]) -> None:
         """Split words together, each after a line feed that tells them apart, and
-        give the pieces to the tokenizer's model."""
+        look up their pieces."""
         solid = []
         for word in words:
             bare = word[1:] if word[:1] == "\n" else word
@@ -93,12 +109,11 @@ class WordIds(dict):
             else:
                 self[word] = _APART
         text = "".join([word if word[0] == "\n" else "\n " + word for word in solid])
-        letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        feed, tokenize, ids = self.line_feed, self.model.tokenize, []
-        for start, end in pairwise(piece_starts(text).tolist()):
-            ids += [token.id for token in tokenize(letters[start:end])]
-        ids = np.array(ids, "<u4")
-        packed, bounds = ids.tobytes(), (4 * np.append(np.flatnonzero(ids == feed), len(ids))).tolist()
+        letters = _BYTE_LETTERS[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-16-le")
+        pieces = [letters[start:end] for start, end in pairwise(piece_starts(text).tolist())]
+        packed = b"".join(map(self.pieces.__getitem__, pieces))
+        ids = np.frombuffer(packed, "<u4")
+        bounds = (4 * np.append(np.flatnonzero(ids == self.line_feed), len(ids))).tolist()
         for word, start, end in zip(solid, bounds[:-1], bounds[1:], strict=True):
             self[word] = packed[start if word[0] == "\n" else start + 4 : end]
 
