@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendwise.spec import GOOD_STATUSES
 
 # The special values that parse, spelled exactly (surrounding white space aside).
-SPECIAL_VALUES = ("NaN", "Infinity", "+Infinity", "-Infinity")
+SPECIAL_VALUES = r"^[\x00-\x20]*(NaN|[+-]?Infinity)[\x00-\x20]*$"
 
 _INF = float("inf")
 
@@ -46,7 +46,7 @@ def parse_number(text: str | Column) -> Column:
     """
     text = _col(text)
     value = text.try_cast("double")
-    spelled = F.trim(text).isin(list(SPECIAL_VALUES)) | text.rlike("[0-9]")
+    spelled = text.rlike(SPECIAL_VALUES) | text.rlike("[0-9]")
     return F.when(finite(value) | (value.isNotNull() & spelled), value)
 
 

@@ -57,6 +57,15 @@ def current_state(raw: DataFrame) -> DataFrame:
     )
 
 
+def merge_states(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Two results of :func:`current_state` over different files as one."""
+    rest = [c for c in stored.columns if c not in (KEY, FILE, "n_extracts")]
+    row = F.struct(extract_month(FILE).alias("_month"), F.col(FILE).alias("_file"), F.struct(*rest).alias("r"))
+    merged = stored.unionByName(changes).groupBy(KEY).agg(F.max(row).alias("n"), F.sum("n_extracts").alias("n_extracts"))
+    named = {KEY: F.col(KEY), FILE: F.col("n._file").alias(FILE), "n_extracts": F.col("n_extracts")}
+    return merged.select(*[named[c] if c in named else F.col(f"n.r.{c}").alias(c) for c in stored.columns])
+
+
 def current_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of each listing's current row (as chosen by
     :func:`current_state`), reading only the columns up to the last of them
@@ -77,7 +86,9 @@ def current_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def version_changes(raw: DataFrame, status: str = "LoanStatus") -> DataFrame:
     """Listings in at least two extract files, with their oldest and newest status."""
-    per_file = keyed_data_rows(raw).groupBy(KEY, FILE).agg(F.max(status).alias("s"))
+    order = [c for c in raw.columns if c not in (KEY, FILE)]
+    row = F.struct(*order[: order.index(status) + 1])  # the file's row that current_state keeps
+    per_file = keyed_data_rows(raw).groupBy(KEY, FILE).agg(F.max(row)[status].alias("s"))
     order = F.struct(extract_month(FILE).alias("m"), F.col(FILE).alias("f"), F.col("s"))
     agg = per_file.groupBy(KEY).agg(
         F.count("*").alias("n_extracts"), F.min(order).alias("o"), F.max(order).alias("n")

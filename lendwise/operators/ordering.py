@@ -1,68 +1,33 @@
-"""Predecessor lookup in a global order without one task per key.
+"""Predecessor lookup within a key without one task per key.
 
-``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
-task, so one hot key can hold a third of the data in a single task.  Here
-the rows are instead range-partitioned on (key, order...), which splits a
-hot key across partitions, the predecessor is found inside each partition,
-and the first row of each partition takes the last row of the partition
-before it from a table with one row per partition.
+A window over a whole key would send every row of a hot key to one task.
+Rows are instead cut into chunks that follow the order (a month of events,
+say); a window runs within each (key, chunk), and a chunk's first row takes
+the last row of the key's chunk before it from a table with one row per chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.operators.joins import join_on_groups
 
-def previous_in_order(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    values: Sequence[str],
-    num_partitions: int | None = None,
-) -> DataFrame:
+
+def previous_in_order(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str], chunk: Column) -> DataFrame:
     """Add ``prev_<v>`` for each value column: the value of the row just
     before this one among rows with the same key, ordered by ``order``
-    (which must make rows of a key distinct).  Null for a key's first row.
+    (which must make rows of a key distinct).  Null for a key's first row and
+    for rows without a key.  ``chunk`` must never fall along the order.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    ranged = df.repartitionByRange(num_partitions, *sort_cols).withColumn("_part", F.spark_partition_id())
-
-    in_part = Window.partitionBy("_part").orderBy(*sort_cols)
-    local = ranged.select(
-        "*",
-        F.lag(key).over(in_part).alias("_prev_key"),
-        *[F.lag(v).over(in_part).alias(f"_lag_{v}") for v in values],
-        F.row_number().over(in_part).alias("_rn"),
-    )
-
-    # Last row of every non-empty partition; one row per partition.
-    last = ranged.groupBy("_part").agg(
-        F.max(F.struct(*[F.col(c) for c in sort_cols], *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_last")
-    )
-    parts = Window.orderBy("_part")
-    carry = last.select(
-        F.col("_part"),
-        F.lag("_last").over(parts).alias("_carry"),
-    )
-
-    joined = local.join(F.broadcast(carry), on="_part", how="left")
-    first = F.col("_rn") == 1
-    inner_prev = ~first & (F.col("_prev_key") == F.col(key))
-    carried_prev = first & (F.col(f"_carry.{key}") == F.col(key))
-    has_prev = F.coalesce(inner_prev | carried_prev, F.lit(False))
-    return joined.select(
-        *df.columns,
-        *[
-            F.when(inner_prev, F.col(f"_lag_{v}"))
-            .when(carried_prev, F.col(f"_carry._v_{v}"))
-            .alias(f"prev_{v}")
-            for v in values
-        ],
-        has_prev.alias("has_prev"),
-    )
+    cut = df.withColumn("_chunk", chunk)
+    within = Window.partitionBy(key, "_chunk").orderBy(*order)
+    held = F.struct(*[F.col(v).alias(v) for v in values])
+    local = cut.withColumn("_inner", F.lag(held).over(within))
+    last = cut.groupBy(key, "_chunk").agg(F.max(F.struct(*order, held.alias("_held"))).alias("_last"))
+    carry = last.select(key, "_chunk", F.lag("_last._held").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carried"))
+    previous = F.when(F.col(key).isNotNull(), F.coalesce("_inner", "_carried"))
+    joined = join_on_groups(local, carry, [key, "_chunk"], "left").withColumn("_previous", previous)
+    return joined.select(*df.columns, *[F.col(f"_previous.{v}").alias(f"prev_{v}") for v in values], F.col("_previous").isNotNull().alias("has_prev"))

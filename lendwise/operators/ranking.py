@@ -185,10 +185,13 @@ def ks_statistic(counts: DataFrame, groups: Sequence[str] = ("model_id",)) -> Da
     """Largest tpr - fpr and the largest score attaining it, per group with both classes."""
     tpr = F.col("tp").cast("double") / F.col("n_pos_total").cast("double")
     fpr = F.col("fp").cast("double") / F.col("n_neg_total").cast("double")
+    # tpr - fpr times both totals, exactly, so that equal gaps tie.
+    tp, fp, pos, neg = (F.col(c).cast("decimal(19,0)") for c in ("tp", "fp", "n_pos_total", "n_neg_total"))
+    gap = tp * neg - fp * pos
     best = (
         counts.filter((F.col("n_pos_total") > 0) & (F.col("n_neg_total") > 0))
         .groupBy(*groups)
-        .agg(F.max(F.struct((tpr - fpr).alias("ks"), F.col("threshold"), tpr.alias("tpr"), fpr.alias("fpr"))).alias("b"))
+        .agg(F.max(F.struct(gap.alias("gap"), F.col("threshold"), (tpr - fpr).alias("ks"), tpr.alias("tpr"), fpr.alias("fpr"))).alias("b"))
     )
     return best.select(*groups, "b.ks", "b.threshold", "b.tpr", "b.fpr")
 

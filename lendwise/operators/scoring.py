@@ -3,56 +3,35 @@
 A scorecard is ten weights in feature order with no intercept; the score is
 p = 1 / (1 + exp(-w.x)), the probability that the loan is good.
 
-Scorecards are few and small (ten numbers each), so their weights are read
-once, checked against a size bound, and compiled into plain Column
-expressions.  Scoring then needs no join at all: every record is scored by
-all scorecards inside one generated-code stage, and the scores are exploded
-into one row per (record, scorecard).
+Scorecards are small (ten numbers each), so all of them travel as one array
+constant: the plan stays the same size however many there are, and every
+record meets every scorecard without a join.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.functions.losses import linear_margin, sigmoid
+from lendwise.functions.losses import sigmoid
 from lendwise.spec import FEATURES, FILE, KEY
 
-# Upper bound on the scorecards compiled into one plan.  Each scorecard adds
-# one expression of ten terms, so a few thousand keep plans small.
-MAX_SCORECARDS = 2000
 
-
-def load_scorecards(
-    weights: DataFrame, features: Sequence[str] = FEATURES, limit: int = MAX_SCORECARDS
-) -> dict[int, list[float]]:
+def load_scorecards(weights: DataFrame, features: Sequence[str] = FEATURES) -> dict[int, list[float]]:
     """Read scorecard weights as {model_id: ten weights in feature order}.
 
     Rows equal in (model_id, position) are copies, so one of each is used.
-    A position a scorecard lacks has weight 0.  Fails when there are more
-    than ``limit`` scorecards, rather than pulling an unbounded table to the
-    driver.
+    A position a scorecard lacks has weight 0.
     """
-    n = len(features)
-    per_position = (
-        weights.filter(F.col("position").between(0, n - 1))
-        .groupBy("model_id", "position")
-        .agg(F.first("weight").alias("weight"))
-    )
-    rows = per_position.limit(limit * n + 1).collect()
-    cards: dict[int, list[float]] = {}
+    position = F.when(F.col("position").between(0, len(features) - 1), F.col("position"))
+    rows = weights.groupBy("model_id", position.alias("position")).agg(F.first("weight").alias("weight")).collect()
+    cards: dict[int, list[float]] = {int(r["model_id"]): [0.0] * len(features) for r in rows}
     for r in rows:
-        cards.setdefault(int(r["model_id"]), [0.0] * n)[int(r["position"])] = float(r["weight"])
-    if len(cards) > limit:
-        raise ValueError(f"more than {limit} scorecards; score them in groups")
-    # Models with no usable position still score (every weight 0).
-    ids = [int(r["model_id"]) for r in weights.select("model_id").distinct().limit(limit + 1).collect()]
-    if len(ids) > limit:
-        raise ValueError(f"more than {limit} scorecards; score them in groups")
-    for m in ids:
-        cards.setdefault(m, [0.0] * n)
+        if r["position"] is not None:
+            cards[int(r["model_id"])][int(r["position"])] = float(r["weight"])
     return dict(sorted(cards.items()))
 
 
@@ -64,11 +43,6 @@ def one_per_file(examples: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return best.select(KEY, FILE, *[F.col(f"_x.{f}").alias(f) for f in features])
 
 
-def score_column(card: Sequence[float], features: Sequence[str] = FEATURES) -> Column:
-    """p under one scorecard, as an expression over the feature columns."""
-    return sigmoid(linear_margin(card, features))
-
-
 def score_all(
     examples: DataFrame,
     cards: Mapping[int, Sequence[float]],
@@ -81,14 +55,8 @@ def score_all(
     """
     if keep is None:
         keep = [c for c in examples.columns if c not in set(features)]
-    if not cards:
-        return examples.select(
-            *keep, F.lit(None).cast("bigint").alias("model_id"), F.lit(None).cast("double").alias("p")
-        ).limit(0)
-    scores = F.array(
-        *[
-            F.struct(F.lit(m).cast("bigint").alias("model_id"), score_column(w, features).alias("p"))
-            for m, w in cards.items()
-        ]
-    )
-    return examples.select(*keep, F.inline(scores))
+    listed = json.dumps([{"model_id": m, "_w": [float(w) for w in card]} for m, card in cards.items()])
+    every = F.from_json(F.lit(listed), "array<struct<model_id:bigint,_w:array<double>>>")
+    paired = examples.select(*keep, F.struct(*features).alias("_x"), F.inline(every))
+    margin = sum((F.col("_w")[i] * F.col(f"_x.{f}") for i, f in enumerate(features[1:], 1)), F.col("_w")[0] * F.col(f"_x.{features[0]}"))
+    return paired.select(*keep, "model_id", sigmoid(margin).alias("p"))

@@ -23,7 +23,9 @@ def drop_header_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def select_model_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The key and ten model inputs bound by name; fails naming absent ones."""
-    return V.select_model_columns(inputs.data_rows(spark, base_dir))
+    raw = inputs.extracts(spark, base_dir)
+    V.require_columns(raw, DEFAULT_SPEC.input_columns)
+    return V.select_model_columns(V.drop_header_rows(raw))
 
 
 def tag_parse_outcome(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators.validation import drop_header_rows, header_condition, rejected_rows, tag_parse_outcome, valid_rows
+from lendwise.operators.validation import drop_header_rows, header_condition, rejected_rows, require_columns, tag_parse_outcome, valid_rows
 from lendwise.plans import inputs
 from lendwise.session import new_output_dir
-from lendwise.spec import DEFAULT_SPEC
+from lendwise.spec import DEFAULT_SPEC, FILE
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ def run_ingest(raw: DataFrame, out_dir: str) -> IngestResult:
     costs only its own tasks.
     """
     spark = raw.sparkSession
+    require_columns(raw, (*DEFAULT_SPEC.input_columns, FILE))
     tagged = tag_parse_outcome(drop_header_rows(raw))
     valid_rows(tagged).write.mode("errorifexists").parquet(f"{out_dir}/features")
     rejected_rows(tagged).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")

@@ -68,28 +68,6 @@ def train_logistic_l1(
     )
 
 
-def train_logistic_l1_as_published(
-    spark: SparkSession, base_dir: str, reg_param: float = 1e-2, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The lasso fit as a quasi-Newton solver with an L1 shrinkage step
-    computes it: the minimiser of mean log loss plus a Huber-smoothed L1
-    penalty on the scaled weights (see :mod:`lendwise.operators.smoothed_lasso`).
-    Weights are shrunk but, unlike :func:`train_logistic_l1`, never exactly 0."""
-    from lendwise.operators.smoothed_lasso import fit_smoothed_lasso
-
-    train = _train(spark, base_dir, seed).select("label", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sigma = T.feature_sigma(train)
-        v = fit_smoothed_lasso(train, sigma, reg_param)
-    finally:
-        train.unpersist()
-    rows = [
-        (i, f, float(v[i] / s) if s > 0 else 0.0, float(v[i]) if s > 0 else 0.0, bool(v[i] == 0.0 or s == 0))
-        for i, (f, s) in enumerate(zip(FEATURES, sigma, strict=True))
-    ]
-    return spark.createDataFrame(rows, "position int, feature string, weight double, scaled_weight double, is_zero boolean")
-
-
 def regularization_path(
     spark: SparkSession, base_dir: str, reg_params: Sequence[float] = REGULARIZATION_PATH,
     max_iter: int = 100, seed: int = DEFAULT_SEED,

@@ -11,6 +11,7 @@ from lendwise.operators import ranking as R
 from lendwise.operators.listings import current_columns
 from lendwise.operators.scoring import load_scorecards, one_per_file, score_all
 from lendwise.plans import inputs
+from lendwise.session import new_output_dir
 from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
 
 SCORE_QUANTILE_LEVELS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -24,9 +25,12 @@ def score_valid_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_all(one_per_file(inputs.valid(spark, base_dir)), cards, keep=[KEY, FILE])
 
 
-def batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """p of a good loan per valid (listing, file) and scorecard."""
-    return score_valid_loans(spark, base_dir)
+def batch_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write p of a good loan per valid (listing, file) and scorecard to
+    ``out_dir``, and return the written table."""
+    out_dir = out_dir or new_output_dir(spark, "batch_scoring")
+    score_valid_loans(spark, base_dir).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def score_loans(spark: SparkSession, base_dir: str, model_id: int = 101, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -101,7 +105,8 @@ def cutoff_for_precision(spark: SparkSession, base_dir: str, target: float = 0.9
 
 
 def scorecard_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per scorecard: rows, mean log loss, good rate and area under PR."""
+    """Per scorecard: rows, mean log loss, good rate and area under PR (null
+    unless both outcomes occur)."""
     rows = inputs.score_outcomes(spark, base_dir).filter(F.col("p").isNotNull() & F.col("label").isNotNull())
     summary = rows.groupBy("model_id").agg(
         F.count("*").alias("n_rows"),
@@ -110,7 +115,8 @@ def scorecard_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     aupr = R.area_under_pr(R.threshold_counts(R.usable(rows)))
     return summary.join(aupr, "model_id", "left").select(
-        "model_id", "n_rows", "good_rate", "mean_log_loss", "area_under_pr"
+        "model_id", "n_rows", "good_rate", "mean_log_loss",
+        F.when((F.col("good_rate") > 0) & (F.col("good_rate") < 1), F.col("area_under_pr")).alias("area_under_pr"),
     )
 
 

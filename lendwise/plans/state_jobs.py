@@ -13,17 +13,53 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.features import loan_label
 from lendwise.operators import events as E
-from lendwise.operators.listings import current_columns, current_state, version_changes
+from lendwise.operators.listings import current_columns, current_state, merge_states, version_changes
 from lendwise.operators.vintages import loss_curve, roll_rates_by_vintage
 from lendwise.plans import inputs
-from lendwise.spec import KEY
+from lendwise.session import new_output_dir
+from lendwise.spec import FILE, KEY
+from lendwise.streaming.sinks import batch_path, read_batches, write_batch
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 
-def current_loan_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per listing, the newest extract winning."""
-    return current_state(inputs.extracts(spark, base_dir))
+def upsert_extracts(raw: DataFrame, table_dir: str) -> None:
+    """Merge the extract files in ``raw`` into the current-state table.
+
+    Files applied before (by ``source_file``, always applied whole) are left
+    out, and an older extract never replaces a newer one, so files may come in
+    any order and repeatedly.  Each upsert stores a new version of the table;
+    the list of its files is written last and makes it count, so one that
+    fails half-way leaves the table as it was.
+    """
+    spark = raw.sparkSession
+    applied = read_batches(spark, f"{table_dir}/files", f"{FILE} string")
+    version = applied.agg(F.max("batch_id")).first()[0]
+    done = applied.select(F.col(FILE).alias("_applied"))
+    fresh = raw.join(done, F.col(FILE).eqNullSafe(F.col("_applied")), "left_anti")
+    files = fresh.select(FILE).distinct()
+    if version is not None and files.isEmpty():
+        return
+    state = current_state(fresh)
+    if version is not None:
+        state = merge_states(read_current_state(spark, table_dir), state)
+    following = 0 if version is None else version + 1
+    write_batch(state, f"{table_dir}/state", following)
+    write_batch(files, f"{table_dir}/files", following)
+
+
+def read_current_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version that :func:`upsert_extracts` completed."""
+    version = read_batches(spark, f"{table_dir}/files").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(batch_path(f"{table_dir}/state", version))
+
+
+def current_loan_state(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert all extracts into the table at ``table_dir``: one current row
+    per listing, the newest extract winning."""
+    table_dir = table_dir or new_output_dir(spark, "current_loan_state")
+    upsert_extracts(inputs.extracts(spark, base_dir), table_dir)
+    return read_current_state(spark, table_dir)
 
 
 def listing_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ cur AS (SELECT {RAW_COLS}, n_extracts FROM versions WHERE rn = 1)"""
 CURRENT_LOAN_STATE_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
 
 LISTING_VERSION_CHANGES_SQL = f"""WITH {DATA_ROWS_CTE},
-kf AS (SELECT ListingKey, source_file, max(LoanStatus) AS s FROM data WHERE ListingKey IS NOT NULL GROUP BY ALL),
+kf AS (SELECT ListingKey, source_file, LoanStatus AS s FROM data WHERE ListingKey IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY ListingKey, source_file ORDER BY {_ROW_ORDER}) = 1),
 o AS (SELECT *, row_number() OVER (PARTITION BY ListingKey ORDER BY {_MONTH}, source_file) AS first_rn,
              row_number() OVER (PARTITION BY ListingKey ORDER BY {_MONTH} DESC, source_file DESC) AS last_rn,
              count(*) OVER (PARTITION BY ListingKey) AS n FROM kf),

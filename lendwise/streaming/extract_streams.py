@@ -1,9 +1,9 @@
 """Incremental ingest and scoring of arriving extract files.
 
-Each arriving file carries one ``source_file`` value.  A file is processed
-in exactly one completed micro-batch: the sink records the files of every
-batch, and a batch skips files that an earlier batch already recorded, so a
-file offered again is ignored.
+An extract (one ``source_file`` value) may arrive as one file or in several
+parts, in any batches.  The sink records a digest of every part it stored, and
+a batch skips parts with a digest recorded before, so a part offered again is
+ignored and no other is lost.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendwise.operators.joins import join_on_groups
 from lendwise.operators.scoring import one_per_file, score_all
 from lendwise.operators.validation import drop_header_rows, rejected_rows, tag_parse_outcome, valid_rows
 from lendwise.session import shared_root
@@ -24,20 +25,25 @@ EXTRACT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in R
 
 
 def read_extract_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Arriving extract files (Parquet, all-text columns) as a stream."""
+    """Arriving extract files (Parquet, all-text columns) as a stream; ``_part``
+    is the path that a row came from."""
     return (
         spark.readStream.schema(EXTRACT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
+        .withColumn("_part", F.col("_metadata.file_path"))
     )
 
 
-def _new_files(batch: DataFrame, files_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of files no earlier batch recorded, and this batch's file list."""
-    spark = batch.sparkSession
-    done = read_batches(spark, files_dir, schema=f"{FILE} string", before=batch_id).select(FILE)
-    fresh = batch.join(done, on=FILE, how="left_anti")
-    return fresh, fresh.select(FILE).distinct()
+def _new_parts(batch: DataFrame, files_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of parts that no earlier batch recorded, and the list of these parts."""
+    digest = F.sum(F.xxhash64(*RAW_COLUMNS).cast("decimal(20,0)")).alias("digest")
+    parts = batch.groupBy(FILE, "_part").agg(F.count("*").alias("n_rows"), digest)
+    known = [FILE, "n_rows", "digest"]
+    parts = parts.groupBy(*known).agg(F.min("_part").alias("_part"))
+    done = read_batches(batch.sparkSession, files_dir, f"{FILE} string, n_rows bigint, digest decimal(30,0)", before=batch_id)
+    fresh = join_on_groups(parts, done.select(*known), known, "left_anti")
+    return join_on_groups(batch, fresh.select(FILE, "_part"), [FILE, "_part"], "left_semi").drop("_part"), fresh.select(*known)
 
 
 def _checkpoint(spark: SparkSession, checkpoint_dir: str | None, name: str) -> str:
@@ -60,7 +66,7 @@ def start_ingest(
     features_dir, quarantine_dir, files_dir = (f"{out_dir}/features", f"{out_dir}/quarantine", f"{out_dir}/_files")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh, files = _new_files(batch, files_dir, batch_id)
+        fresh, files = _new_parts(batch, files_dir, batch_id)
         tagged = tag_parse_outcome(drop_header_rows(fresh)).persist()
         try:
             write_batch(valid_rows(tagged), features_dir, batch_id)
@@ -103,7 +109,7 @@ def start_scoring(
     scores_dir, files_dir = f"{out_dir}/scores", f"{out_dir}/_files"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh, files = _new_files(batch, files_dir, batch_id)
+        fresh, files = _new_parts(batch, files_dir, batch_id)
         examples = one_per_file(valid_rows(tag_parse_outcome(drop_header_rows(fresh))))
         write_batch(score_all(examples, cards, keep=[KEY, FILE]), scores_dir, batch_id)
         write_batch(files, files_dir, batch_id)

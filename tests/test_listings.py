@@ -1,9 +1,13 @@
 """Reading a few columns of the current row picks the same values as the
 whole current row."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from lendwise.operators.listings import current_columns, current_state
+from lendwise.operators.listings import current_columns, current_state, version_changes
+from lendwise.plans.state_jobs import read_current_state, upsert_extracts
 from lendwise.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -46,3 +50,22 @@ def test_unknown_column_fails_at_once(spark):
 def test_matches_whole_row_on_tables(spark, scale, cols):
     raw = read_table(spark, data_dir(scale), "loan_extracts")
     assert _rows(current_columns(raw, cols), cols) == _rows(current_state(raw), cols)
+
+
+def test_upserts_in_any_order_give_the_same_table(spark, scratch_dir):
+    raw = read_table(spark, data_dir("odd"), "loan_extracts")
+    expected = sorted(map(str, current_state(raw).collect()))
+    files = [r[0] for r in raw.select("source_file").distinct().collect()]
+    rnd = random.Random(3)
+    for run in range(2):
+        rnd.shuffle(files)
+        parts = [files[i::3] for i in range(3)]
+        for part in (parts[0], parts[1], parts[0], parts[2] + parts[1]):
+            upsert_extracts(raw.where(F.col("source_file").isin(part)), f"{scratch_dir}/{run}")
+        assert sorted(map(str, read_current_state(spark, f"{scratch_dir}/{run}").collect())) == expected
+
+
+def test_changes_follow_the_row_that_wins(spark):
+    rows = [("A", "1", "Late", "listings_2020-01_a.csv"), ("A", "2", "Current", "listings_2020-02_a.csv"), ("A", "1", "Zeta", "listings_2020-02_a.csv")]
+    raw = spark.createDataFrame(rows, "ListingKey string, ListingNumber string, LoanStatus string, source_file string")
+    assert version_changes(raw).first()["latest_status"] == "Current"

@@ -1,19 +1,24 @@
-"""Predecessor lookup across range partitions equals a per-key lag."""
+"""Predecessor lookup across chunks equals a per-key lag."""
 
 import random
 
+from pyspark.sql import functions as F
+
+from lendwise.operators import events
 from lendwise.operators.ordering import previous_in_order
+from lendwise.sources.tables import read_table
+from tests.conftest import data_dir
 
 
 def test_previous_matches_brute_force_with_hot_key(spark):
     rnd = random.Random(5)
     rows = []
     for i in range(3000):
-        # One key holds most rows, so it spans several partitions.
+        # One key holds most rows, so it spans several chunks.
         key = "HOT" if rnd.random() < 0.6 else f"K{rnd.randrange(200)}"
         rows.append((key, rnd.randrange(1000), i, f"s{rnd.randrange(5)}"))
     df = spark.createDataFrame(rows, "k string, t int, id int, v string")
-    out = previous_in_order(df, "k", ["t", "id"], ["v"], num_partitions=6).collect()
+    out = previous_in_order(df, "k", ["t", "id"], ["v"], F.floor(F.col("t") / 100)).collect()
     expected = {}
     by_key = {}
     for r in sorted(rows, key=lambda x: (x[0], x[1], x[2])):
@@ -23,3 +28,15 @@ def test_previous_matches_brute_force_with_hot_key(spark):
     assert len(out) == len(rows)
     for r in out:
         assert (r["has_prev"], r["prev_v"]) == expected[r["id"]]
+
+
+def test_transitions_do_not_depend_on_reused_exchanges(spark):
+    feed = read_table(spark, data_dir("sf0.01"), "loan_status_events")
+    counts = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            counts.append(sorted(map(str, events.transition_counts(feed).collect())))
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+    assert counts[0] == counts[1]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwise.operators import ranking as R
+from lendwise.plans.score_jobs import scorecard_evaluation
 
 TIES = [(0.9, 1.0), (0.9, 0.0), (0.7, 1.0), (0.4, 0.0), (0.2, 1.0)]
 
@@ -93,3 +94,16 @@ def test_binned_metrics_close_to_exact(spark):
     exact_pr = R.area_under_pr(R.threshold_counts(df)).first()[1]
     approx_pr = R.area_under_pr(R.binned_counts(df, ["model_id"])).first()[1]
     assert abs(exact_pr - approx_pr) < 0.01
+
+
+def test_ks_takes_the_largest_of_tied_scores(spark):
+    # The gap is 3/10 at scores 0.9 and 0.5, but 0.8 - 0.5 > 0.3 in doubles.
+    rows = [(0.9, 1.0)] * 3 + [(0.5, 1.0)] * 5 + [(0.5, 0.0)] * 5 + [(0.1, 1.0)] * 2 + [(0.1, 0.0)] * 5
+    assert R.ks_statistic(R.threshold_counts(scored(spark, rows))).first()["threshold"] == 0.9
+
+
+def test_evaluation_of_one_class_has_no_area(spark, scratch_dir):
+    rows = [(1, 0.3, 1.0), (1, 0.5, 1.0), (2, 0.3, 0.0), (2, 0.5, 1.0)]
+    spark.createDataFrame(rows, "model_id bigint, p double, label double").write.parquet(f"{scratch_dir}/score_outcomes.parquet")
+    found = {r["model_id"]: r["area_under_pr"] for r in scorecard_evaluation(spark, scratch_dir).collect()}
+    assert found == {1: None, 2: 1.0}

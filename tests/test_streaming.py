@@ -52,6 +52,14 @@ def test_ingest_stream_restart_and_reoffered_file(spark, scratch_dir):
     assert quarantine.count() == expected.filter("reject_reason IS NOT NULL").count()
 
 
+def test_extract_in_two_parts_loses_no_rows(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "out", "ckpt"))
+    parts = [extract_file(spark, src, "listings_2024-01_p000.csv", n) for n in (10, 4)]
+    X.start_ingest(spark, src, out, ckpt).awaitTermination()
+    expected = tag_parse_outcome(drop_header_rows(parts[0].unionByName(parts[1])))
+    assert sorted_rows(X.read_ingested(spark, out)[0]) == sorted_rows(valid_rows(expected))
+
+
 def test_ingest_batch_replay_is_idempotent(spark, scratch_dir):
     src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "out", "ckpt"))
     a = extract_file(spark, src, "listings_2024-01_p000.csv", 12)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwise.operators import training as T
+from lendwise.operators.scoring import load_scorecards, score_all
 from lendwise.plans import inputs
 from lendwise.plans import model_jobs as M
 from lendwise.spec import FEATURES
@@ -104,19 +105,6 @@ def test_report_has_every_section(spark):
     assert counts["train"] + counts["validation"] + counts["test"] == counts["valid"]
 
 
-def test_published_lasso_is_stationary(spark, train_arrays):
-    X, y, s = train_arrays
-    lam = 1e-2
-    rows = {r["position"]: r for r in M.train_logistic_l1_as_published(spark, BASE, reg_param=lam).collect()}
-    v = np.array([rows[j]["scaled_weight"] for j in range(10)])
-    Z = X / s
-    p = 1 / (1 + np.exp(-Z @ v))
-    grad = Z.T @ (p - y) / len(y) + np.clip(v, -lam, lam)
-    assert np.max(np.abs(grad)) < 1e-7
-    for j in range(10):
-        assert rows[j]["weight"] * s[j] == pytest.approx(v[j], rel=1e-12)
-
-
 def test_test_split_never_affects_selection(spark):
     rows = inputs.valid_split(spark, BASE)
     cells = T.read_cells(inputs.tuning_grid(spark, BASE), ["candidate"])
@@ -130,3 +118,22 @@ def test_test_split_never_affects_selection(spark):
                T.losses_by_split(flipped.filter("split = 'validation'"), {f.cell.cell_id: f.weights for f in fitted2}).collect()}
     assert T.select_winner(losses) == T.select_winner(losses2)
     assert losses == pytest.approx(losses2)
+
+
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_constant_feature_is_unpenalised(spark, penalty):
+    rows = [(float(i % 5 > 0), 2.0, float(i // 5 % 2)) for i in range(200)]
+    train = spark.createDataFrame(rows, "label double, fixed double, noise double")
+    fitted = T.fit_cells(train, [T.Cell(1, "base", penalty, 0.1, 100)], ["fixed", "noise"])
+    assert fitted[0].weights == pytest.approx((np.log(4) / 2, 0.0), abs=1e-5)
+
+
+def test_any_number_of_cells_and_scorecards(spark):
+    grid = spark.range(1001).selectExpr("id AS cell_id", "'base' AS role", "'l2' AS penalty", "0.1D AS reg_param", "5 AS max_iter", "1D AS step_size")
+    assert len(T.read_cells(grid)) == 1001
+    weights = spark.range(2001).selectExpr("id AS model_id", "0 AS position", "id / 1000D AS weight")
+    cards = load_scorecards(weights)
+    rows = spark.createDataFrame([(1.0, "train", *[1.0] * 10)], ["label", "split", *FEATURES])
+    scores = {r["model_id"]: r["p"] for r in score_all(rows, cards).collect()}
+    assert scores == pytest.approx({i: 1 / (1 + np.exp(-i / 1000)) for i in range(2001)})
+    assert T.losses_by_split(rows, cards).count() == 2001

@@ -8,6 +8,7 @@ from lendwise.functions.features import parse_number
 from lendwise.operators.validation import (
     drop_header_rows, rejected_rows, select_model_columns, tag_parse_outcome, valid_rows,
 )
+from lendwise.plans import extract_jobs, ingest
 from lendwise.spec import RAW_COLUMNS
 
 BASE = {
@@ -148,3 +149,16 @@ def test_ingest_writes_tables_and_counts(spark, scratch_dir):
     assert tuple(counts) == (4, 1, 2, 2)
     reasons = sorted(r["reject_reason"] for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["missing_key", "non_finite"]
+
+
+def test_special_values_between_any_white_space(spark):
+    df = spark.createDataFrame([("\tNaN",), ("NaN\n",), (" \r-Infinity",), ("\tnan",), ("\t12 ",)], "t string")
+    assert [str(r[0]) for r in df.select(parse_number("t")).collect()] == ["nan", "nan", "-inf", "None", "12.0"]
+
+
+def test_every_absent_column_is_named(spark, scratch_dir):
+    raw = spark.createDataFrame([("x", "f")], "Occupation string, source_file string")
+    raw.write.parquet(f"{scratch_dir}/loan_extracts.parquet")
+    for job in (extract_jobs.select_model_columns, ingest.loan_ingest):
+        with pytest.raises(ValueError, match="ListingKey.*LoanStatus"):
+            job(spark, scratch_dir)
