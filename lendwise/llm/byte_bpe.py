@@ -148,7 +148,8 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
         ids = [bpe.encode(text) if text else np.zeros(0, "<u4") for text in texts.to_pylist()]
         return int_lists(ids)
 
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    # Spark repeats a deterministic function in every expression on its result.
+    return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col)))
 
 
 def decode_ids(ids: Column, bpe: ByteBpe | None = None) -> Column:
