@@ -65,7 +65,8 @@ def format_chats(turns: DataFrame, bpe: ByteBpe | None = None, learn_from: str =
         return pa.StructArray.from_arrays([int_lists(ids), int_lists(masks)], names=["token_ids", "loss_mask"])
 
     chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("chat"))
-    return chats.select("conv_id", assemble("chat").alias("formatted")).select("conv_id", "formatted.*")
+    # Spark repeats a deterministic function for each field taken of its result.
+    return chats.select("conv_id", assemble.asNondeterministic()("chat").alias("formatted")).select("conv_id", "formatted.*")
 
 
 def read_chats(formatted: DataFrame, bpe: ByteBpe | None = None) -> DataFrame:
