@@ -130,7 +130,8 @@ def score_quality(docs: DataFrame, classifier: Classifier, host_col: str = "sour
     known = small_side(paths)
     shift = F.log(known["path_share"] / (1 - known["path_share"])) - float(np.log(share / (1 - share)))
     kept = [docs[c] for c in docs.columns if c != into]
-    scored = docs.withColumn("__odds", log_odds(F.col(text_col)))
+    # Spark repeats a deterministic function in a filter on what follows from it.
+    scored = docs.withColumn("__odds", log_odds.asNondeterministic()(F.col(text_col)))
     joined = scored.join(known, scored[host_col].eqNullSafe(known["site_host"]) & scored[path_col].eqNullSafe(known["site_path"]))
     probability = chance(F.col("__odds") + shift)
     struct = F.struct(
