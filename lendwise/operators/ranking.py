@@ -27,7 +27,7 @@ from lendwise.operators.joins import join_on_groups
 # 10^5 per bucket window.
 RANK_BUCKETS = 1 << 16
 # Score bins used by the approximate metrics.
-APPROX_BINS = 4096
+APPROX_BINS = 2048
 
 
 def usable(df: DataFrame, p: str = "p", label: str = "label") -> DataFrame:
@@ -244,11 +244,24 @@ def summary_and_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def binned_counts(scored: DataFrame, groups: Sequence[str], p: str = "p", label: str = "label", bins: int = APPROX_BINS) -> DataFrame:
-    """Scores cut into equal-width bins over [0, 1]; each bin acts as one
-    tied score, so the counts table has at most ``bins`` rows per group and
-    the running sums need one small window per group."""
+    """Scores cut at approximate quantiles of each class's scores in a group.
+
+    Each bin acts as one tied score and holds about 2 / ``bins`` of either
+    class at most (besides true ties), however closely the scores lie, so the
+    counts table has at most ``bins`` rows per group and the running sums need
+    one small window per group.  ``bins`` is a power of two.
+    """
     groups = list(groups)
-    per_bin = scored.groupBy(*groups, _bucket(F.col(p), bins).alias("threshold")).agg(
+    levels = [2 * i / bins for i in range(1, bins // 2)]
+
+    def cuts(value: float) -> Column:
+        return F.coalesce(F.percentile_approx(F.when(F.col(label) == value, F.col(p)), levels, 5 * bins), F.array())
+
+    bounds = scored.groupBy(*groups).agg(F.array_sort(F.concat(cuts(1.0), cuts(0.0))).alias("_cuts"))
+    # Binary search for the number of cuts at or below the score.
+    steps = F.array(*[F.lit(bins >> i) for i in range(1, bins.bit_length())])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) <= F.col(p), at + step).otherwise(at))
+    per_bin = join_on_groups(scored, bounds, groups).groupBy(*groups, found.alias("threshold")).agg(
         F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).cast("bigint").alias("n_pos"),
         F.sum(F.when(F.col(label) == 0.0, 1).otherwise(0)).cast("bigint").alias("n_neg"),
     )

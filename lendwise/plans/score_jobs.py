@@ -226,39 +226,21 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- approximate dashboards -------------------------------------------------
 
+def _binned_with_both_classes(spark: SparkSession, base_dir: str, bins: int) -> DataFrame:
+    counts = R.binned_counts(_usable(spark, base_dir), ["model_id"], bins=bins)
+    both = counts.filter((F.col("n_pos_total") > 0) & (F.col("n_neg_total") > 0))
+    return both.withColumn("n_rows", F.col("n_pos_total") + F.col("n_neg_total"))
+
+
 def approx_area_under_roc(spark: SparkSession, base_dir: str, bins: int = R.APPROX_BINS) -> DataFrame:
-    """Area under ROC from scores cut into fixed bins: one small table per
+    """Area under ROC from scores cut at quantiles: one small table per
     scorecard, no sort of the scores."""
-    rows = _usable(spark, base_dir)
-    counts = R.binned_counts(rows, ["model_id"], bins=bins)
-    auc = R.area_under_roc(counts)
-    n = rows.groupBy("model_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count(F.when(F.col("label") == 1.0, 1)).alias("n_pos"),
-        F.count(F.when(F.col("label") == 0.0, 1)).alias("n_neg"),
-    )
-    return (
-        n.filter((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-        .join(auc, "model_id")
-        .select("model_id", "n_rows", "area_under_roc")
-    )
+    return R.area_under_roc(_binned_with_both_classes(spark, base_dir, bins), ["model_id", "n_rows"])
 
 
 def approx_area_under_pr(spark: SparkSession, base_dir: str, bins: int = R.APPROX_BINS) -> DataFrame:
-    """Area under PR from scores cut into fixed bins."""
-    rows = _usable(spark, base_dir)
-    counts = R.binned_counts(rows, ["model_id"], bins=bins)
-    aupr = R.area_under_pr(counts)
-    n = rows.groupBy("model_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count(F.when(F.col("label") == 1.0, 1)).alias("n_pos"),
-        F.count(F.when(F.col("label") == 0.0, 1)).alias("n_neg"),
-    )
-    return (
-        n.filter((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-        .join(aupr, "model_id")
-        .select("model_id", "n_rows", "area_under_pr")
-    )
+    """Area under PR from scores cut at quantiles."""
+    return R.area_under_pr(_binned_with_both_classes(spark, base_dir, bins), ["model_id", "n_rows"])
 
 
 def approx_score_quantiles(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwise.operators import ranking as R
-from lendwise.plans.score_jobs import scorecard_evaluation
+from lendwise.plans.score_jobs import approx_area_under_pr, approx_area_under_roc, scorecard_evaluation
 
 TIES = [(0.9, 1.0), (0.9, 0.0), (0.7, 1.0), (0.4, 0.0), (0.2, 1.0)]
 
@@ -107,3 +107,19 @@ def test_evaluation_of_one_class_has_no_area(spark, scratch_dir):
     spark.createDataFrame(rows, "model_id bigint, p double, label double").write.parquet(f"{scratch_dir}/score_outcomes.parquet")
     found = {r["model_id"]: r["area_under_pr"] for r in scorecard_evaluation(spark, scratch_dir).collect()}
     assert found == {1: None, 2: 1.0}
+
+
+def test_approximate_areas_of_packed_scores(spark, tmp_path):
+    """Scores within 0.0002 of each other, one good loan in twenty."""
+    draw = random.Random(5)
+    rows = [(1, 0.5 + 0.0001 * (draw.random() + (i % 20 == 0) * draw.random()), float(i % 20 == 0)) for i in range(20_000)]
+    rows += [(2, 0.4, 1.0), (2, 0.6, 1.0), (3, None, 1.0), (3, 0.2, 0.0), (3, 0.3, None), (3, 0.3, 1.0)]
+    table = spark.createDataFrame(rows, "model_id bigint, p double, label double")
+    table.write.parquet(str(tmp_path / "score_outcomes.parquet"))
+    exact = R.threshold_counts(table.where("model_id = 1"))
+    auc = {r["model_id"]: r for r in approx_area_under_roc(spark, str(tmp_path)).collect()}
+    aupr = {r["model_id"]: r for r in approx_area_under_pr(spark, str(tmp_path)).collect()}
+    assert {m: r["n_rows"] for m, r in auc.items()} == {m: r["n_rows"] for m, r in aupr.items()} == {1: 20_000, 3: 2}
+    assert auc[1]["area_under_roc"] == pytest.approx(R.area_under_roc(exact).first()["area_under_roc"], abs=0.005)
+    assert aupr[1]["area_under_pr"] == pytest.approx(R.area_under_pr(exact).first()["area_under_pr"], abs=0.01)
+    assert auc[3]["area_under_roc"] == 1.0
