@@ -2,8 +2,9 @@
 
 Every source's words, its documents in a seeded order, are cut into blocks of
 equal size.  Sainte-Laguë apportionment gives each source a whole number of
-blocks by highest quotients; a source takes all of its words as often as that
-allows, and the rest as blocks that shards of its order choose by seed.
+blocks by highest quotients; sources of few such blocks have finer ones of
+their own.  A source takes all of its words as often as its blocks allow, and
+the rest as blocks that shards of its order choose by seed.
 Column expressions and joins only.
 """
 
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.storage import settle, small_side
 
-#: Blocks that the whole mix is made of, at most.
+#: Common blocks that the whole mix is made of, at most.
 BLOCKS = 20_000
+#: A source whose target is fewer common blocks is cut into about so many of its own.
+OWN_BLOCKS = 128
 #: Blocks of a shard, within which chosen blocks are drawn.
 SHARD_BLOCKS = 64
 #: Parts in which a source's order is summed up.
@@ -53,12 +56,14 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule(), id_col: str = "doc_i
     measured = settle(measured, "source-mix")
     sources = settle(source_targets(measured, rule), "source-mix")
     width = max(1, -(-int(sources.agg(F.sum("target")).first()[0] or 0) // BLOCKS))
-    chosen = settle(_chosen_blocks(_apportioned(sources, width, rule), width, rule), "source-mix")
+    own_width = F.greatest(F.lit(1), F.least(F.lit(width), F.ceil(F.col("target") / OWN_BLOCKS))).cast("bigint")
+    sources = sources.withColumn("width", own_width)
+    chosen = settle(_chosen_blocks(_apportioned(sources, width), rule), "source-mix")
     placed = _in_order(measured, sources, rule)
 
     def until(position: Column, side: str) -> Column:
         """Words of the chosen blocks before ``position`` in the source."""
-        return F.col(f"{side}_before") + F.when(F.col(f"{side}_taken"), position - F.col(f"{side}_block") * width).otherwise(0)
+        return F.col(f"{side}_before") + F.when(F.col(f"{side}_taken"), position - F.col(f"{side}_block") * F.col("width")).otherwise(0)
 
     blocks = small_side(chosen)
     for side, position in (("first", F.col("start")), ("last", F.greatest(F.col("start") + F.col("size") - 1, "start"))):
@@ -66,7 +71,7 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule(), id_col: str = "doc_i
             F.col("place").alias(f"{side}_place"), F.col("block").alias(f"{side}_block"), F.col("taken").alias(f"{side}_taken"),
             F.col("before").alias(f"{side}_before"), F.col("repeats").alias(f"{side}_repeats"),
         )
-        at = F.floor(position / width)
+        at = F.floor(position / F.col("width"))
         placed = placed.join(own, (F.col("place") == F.col(f"{side}_place")) & (at == F.col(f"{side}_block")), "left")
     part = until(F.col("start") + F.col("size"), "last") - until(F.col("start"), "first")
     taken = F.when(F.col("size") > 0, F.col("size") * F.col("first_repeats") + part).otherwise(0)
@@ -114,24 +119,30 @@ def source_targets(measured: DataFrame, rule: MixRule) -> DataFrame:
     return sources.withColumn("target", target).select("name", "place", "source_size", "target")
 
 
-def _apportioned(sources: DataFrame, width: int, rule: MixRule) -> DataFrame:
-    """Adds ``blocks``: the seats that highest quotients t / (2k + 1) give."""
-    seats = int((sources.agg(F.sum("target")).first()[0] or 0) / width + 0.5)
+def _apportioned(sources: DataFrame, width: int) -> DataFrame:
+    """Adds ``blocks``: the seats that highest quotients t / (2k + 1) give to
+    sources in common blocks, and the nearest whole number to the others."""
+    common = sources.where(F.col("width") == width)
+    seats = int((common.agg(F.sum("target")).first()[0] or 0) / width + 0.5)
     claims = F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / width).cast("int") + 1)).alias("k")
-    quotients = sources.select("place", "target", claims).withColumn("quotient", F.col("target") / (2 * F.col("k") + 1))
-    won = quotients.orderBy(F.desc("quotient"), "place").limit(seats).groupBy("place").agg(F.count("*").alias("blocks"))
-    return sources.join(won, "place", "left").withColumn("blocks", F.coalesce("blocks", F.lit(0)))
+    quotients = common.select("place", "target", claims).withColumn("quotient", F.col("target") / (2 * F.col("k") + 1))
+    won = quotients.orderBy(F.desc("quotient"), "place").limit(seats).groupBy("place").agg(F.count("*").alias("won"))
+    nearest = F.floor(F.col("target") / F.col("width") + 0.5)
+    blocks = F.when(F.col("width") == width, F.coalesce("won", F.lit(0))).otherwise(nearest)
+    return sources.join(won, "place", "left").withColumn("blocks", blocks).drop("won")
 
 
-def _chosen_blocks(sources: DataFrame, width: int, rule: MixRule) -> DataFrame:
+def _chosen_blocks(sources: DataFrame, rule: MixRule) -> DataFrame:
     """A row per block of each source: whether it is taken once more, the
     words of such blocks before it, and how often the source repeats whole."""
+    width = F.col("width")
     words = F.col("blocks") * width
-    repeats = F.when(F.col("source_size") > 0, F.least(F.lit(rule.most), F.floor(words / F.col("source_size")))).otherwise(0)
+    whole = F.when(F.col("target") >= rule.most * F.col("source_size"), rule.most).otherwise(F.floor(words / F.col("source_size")))
+    repeats = F.when(F.col("source_size") > 0, F.least(F.lit(rule.most), whole)).otherwise(0)
     sources = sources.withColumn("repeats", repeats).withColumn("own", F.ceil(F.col("source_size") / width))
     left = F.when(F.col("repeats") < rule.most, words - F.col("repeats") * F.col("source_size")).otherwise(0)
     sources = sources.withColumn("more", F.least(F.col("own"), F.floor(left / width + 0.5))).where("own > 0")
-    blocks = sources.select("place", "repeats", "own", "more", F.explode(F.sequence(F.lit(0), (F.col("own") - 1).cast("int"))).alias("block"))
+    blocks = sources.select("place", "width", "repeats", "own", "more", F.explode(F.sequence(F.lit(0), (F.col("own") - 1).cast("int"))).alias("block"))
     blocks = blocks.withColumn("shard", F.floor(F.col("block") / SHARD_BLOCKS))
     first, end = F.col("shard") * SHARD_BLOCKS, F.least((F.col("shard") + 1) * SHARD_BLOCKS, F.col("own"))
     quota = F.floor(end * F.col("more") / F.col("own") + 0.5) - F.floor(first * F.col("more") / F.col("own") + 0.5)

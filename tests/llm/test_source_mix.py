@@ -69,3 +69,14 @@ def test_mixed_documents_follow_the_targets(spark):
         taken[row["source"]] += len(row["text"].split())
     for source, target in targets(sizes).items():
         assert taken[source] == pytest.approx(target, rel=0.06)
+
+
+def test_small_sources_of_a_large_mix_meet_their_targets(spark):
+    sizes = {"a": 400_000, "b": 400_000, "c": 9, "d": 25, "e": 60, "f": 300}
+    rows = [(f"{source}{i}", "w " * (size // parts), source) for source, size in sizes.items() for parts in [1 if size < 100 else 100] for i in range(parts)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    taken: dict = defaultdict(int)
+    for row in mix_sources(docs).collect():
+        taken[row["doc_id"][0]] += row["taken"]
+    for source, target in targets(sizes).items():
+        assert taken[source] == pytest.approx(target, rel=0.01), source
