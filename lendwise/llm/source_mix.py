@@ -25,6 +25,8 @@ OWN_BLOCKS = 128
 SHARD_BLOCKS = 64
 #: Parts in which a source's order is summed up.
 PARTS = 1024
+#: Units that a fraction of a document is counted in.
+WHOLE = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -52,6 +54,13 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule(), id_col: str = "doc_i
     limit stops there and the others share the excess by weight.  A null or
     blank text has size 0.  Reruns agree; equal rows may swap their ``taken``.
     """
+    plan = _planned(docs, rule, id_col, source_col, text_col)
+    return plan.select(F.col("id").alias(id_col), "size", "source_size", "target", "taken")
+
+
+def _planned(docs: DataFrame, rule: MixRule, id_col: str, source_col: str, text_col: str) -> DataFrame:
+    """What :func:`mix_sources` says of each row, with its source's place and
+    its own in the source's order."""
     measured = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("name"), word_count(F.col(text_col)).alias("size"))
     measured = settle(measured, "source-mix")
     sources = settle(source_targets(measured, rule), "source-mix")
@@ -75,24 +84,46 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule(), id_col: str = "doc_i
         placed = placed.join(own, (F.col("place") == F.col(f"{side}_place")) & (at == F.col(f"{side}_block")), "left")
     part = until(F.col("start") + F.col("size"), "last") - until(F.col("start"), "first")
     taken = F.when(F.col("size") > 0, F.col("size") * F.col("first_repeats") + part).otherwise(0)
-    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    return placed.select("id", "place", "order", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, rule: MixRule = MixRule(), id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` as the mix has them: each whole document none, one or more times.
 
     How often is what :func:`mix_sources` takes of it, in whole documents,
-    halves rounded up.  Rows that share an id are taken equally often, and
-    documents without words or id are left out.
+    rounded so that a source's documents of each length keep their sum.  Rows
+    that share an id are taken equally often, and documents without words or
+    id are left out.
     """
-    plan = mix_sources(docs, rule, id_col, source_col, text_col).where("size > 0")
-    times = plan.groupBy(id_col).agg(F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("times")).where("times > 0")
-    times = small_side(settle(times.select(F.col(id_col).alias("mixed_id"), "times"), "source-mix"))
+    plan = settle(_planned(docs, rule, id_col, source_col, text_col).where("size > 0 AND id IS NOT NULL"), "source-mix")
+    times = _whole_times(plan, rule).groupBy("id").agg(F.max("times").alias("times")).where("times > 0")
+    times = small_side(settle(times.select(F.col("id").alias("mixed_id"), "times"), "source-mix"))
     columns = [docs[c] for c in docs.columns]
     repeated = docs.join(times, docs[id_col] == times["mixed_id"]).select(*columns, F.explode(F.sequence(F.lit(1), times["times"])).alias("__copy"))
     return repeated.drop("__copy")
 
 
+def _whole_times(plan: DataFrame, rule: MixRule) -> DataFrame:
+    """Adds ``times``: ``taken / size`` rounded up or down.
+
+    The fractions of a source are added up along its documents, those of
+    similar length together, and each document in which the sum reaches the
+    next whole number is rounded up.  Sums are kept per length and part of the
+    order, so no task holds a whole source.
+    """
+    plan = plan.withColumn("fraction", F.round(F.pmod("taken", "size") / F.col("size") * WHOLE).cast("bigint"))
+    plan = plan.withColumn("length", F.floor(8 * F.log2("size"))).withColumn("part", F.pmod("order", F.lit(PARTS)))
+    totals = plan.groupBy("place", "length", "part").agg(F.sum("fraction").alias("total"))
+    earlier = Window.partitionBy("place").orderBy("length", "part").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.pmod(F.xxhash64("place", F.lit(rule.seed)), F.lit(WHOLE))
+    totals = totals.select("place", "length", "part", (begin + F.coalesce(F.sum("total").over(earlier), F.lit(0))).alias("offset"))
+    within = Window.partitionBy("place", "length", "part").orderBy("order", "id", "size", "taken").rowsBetween(Window.unboundedPreceding, 0)
+    plan = plan.withColumn("inner", F.sum("fraction").over(within)).join(totals, ["place", "length", "part"])
+    after = F.col("offset") + F.col("inner")
+    up = F.floor(after / WHOLE) - F.floor((after - F.col("fraction")) / WHOLE)
+    return plan.withColumn("times", (F.floor(F.col("taken") / F.col("size")) + up).cast("int"))
+
+
 def source_targets(measured: DataFrame, rule: MixRule) -> DataFrame:
     """A row per source: its place by code point, size, weight and target.
 

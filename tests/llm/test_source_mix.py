@@ -80,3 +80,22 @@ def test_small_sources_of_a_large_mix_meet_their_targets(spark):
         taken[row["doc_id"][0]] += row["taken"]
     for source, target in targets(sizes).items():
         assert taken[source] == pytest.approx(target, rel=0.01), source
+
+
+@pytest.mark.parametrize("size", [3, 700])
+def test_whole_documents_meet_a_low_target(spark, size):
+    rows = [(i, "w " * (size + i % 3), "abc"[min(i % 10, 2)]) for i in range(900)]
+    sizes: dict = defaultdict(int)
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    taken: dict = defaultdict(int)
+    for row in mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), MixRule((3, 3, 1), 0.5)).collect():
+        taken[row["source"]] += len(row["text"].split())
+    for source, target in targets(sizes, (3, 3, 1), 0.5).items():
+        assert taken[source] == pytest.approx(target, rel=0.01, abs=2 * size), source
+
+
+def test_long_documents_of_a_low_target_are_not_all_lost(spark):
+    rows = [(i, "w " * 50_000, "a") for i in range(30)]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), MixRule(share=0.33)).count()
+    assert 9 <= mixed <= 11
