@@ -20,6 +20,11 @@ def test_article_alone_is_left():
     assert main_text(PAGE) == "Title & more First paragraph with bold text—and a link. Short. Last one."
 
 
+def test_text_after_an_empty_svg_stays():
+    for icon in ("<svg/>", '<svg class="icon" aria-label="a > b" />', "<svg><path d='M0'/></svg>", "<svg/><svg><text>drawn</text></svg>"):
+        assert main_text(f"<article><p>Before {icon}the icon.</p><p>After it.</p></article>") == "Before the icon. After it."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "plain words only, without any tag at all, which are long enough to count", "<article><p>open", "</p></div>", "<p>" * 5000 + "deep", "&#0;&bogus;&#x110000;"]
     rows = extract_main_text(spark.createDataFrame([(i, p, "x") for i, p in enumerate(pages)], "page_id int, html string, text string")).orderBy("page_id").collect()
