@@ -12,6 +12,7 @@ import html
 import re
 from collections import deque
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,11 @@ BOILERPLATE_NAMES = frozenset(
     "masthead menu nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies reply respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split()
 )
+#: Of these, the names of parts that may hold whole articles which are not the page's own.
+OTHER_ARTICLES = frozenset("ad ads advert advertisement comment comments discussion promo promotion related replies reply respond sponsor sponsored".split())
+#: A name says what its element is only before these words, and not if it ends in one of FEATURES.
+QUALIFIERS = frozenset("category has hide no not show tag with without".split())
+FEATURES = frozenset("closed disabled enabled layout open".split())
 CONTENT_NAMES = {"article": 6.0, "articlebody": 6.0, "content": 3.0, "entry": 3.0, "main": 3.0, "post": 3.0, "story": 3.0}
 NEXT_TO, SAME_PARENT = 1.0, 1.0
 
@@ -53,6 +59,7 @@ class _Element:
     evidence: float
     number: int
     inline: bool = field(default=False)
+    wrapped: float = field(default=0.0)  # part of the evidence that an article or main inside it puts aside
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "main_text") -> DataFrame:
@@ -114,22 +121,47 @@ def text_blocks(source: str) -> list[Block]:
             if name in ("p", "li") and stack[-1].name == name:
                 stack.pop()
             count += 1
-            stack.append(_Element(name, stack[-1].evidence + _evidence(name, tag[4], stack), count, name in INLINE))
+            stack.append(_element(name, tag[4], stack[-1], count))
             links += name == "a"
     parts.append(source[done:])
     close()
     return blocks
 
 
-def _evidence(name: str, attributes: str, stack: list[_Element]) -> float:
+def _element(name: str, attributes: str, parent: _Element, number: int) -> _Element:
+    """The element with its own evidence and what it inherits.
+
+    Names of the wrappers around an article or main element say little of it,
+    so it starts anew there, and the blocks' own evidence decides.
+    """
+    own, wrapper = _evidence(name, attributes)
+    inherited, wrapped = parent.evidence, parent.wrapped
+    if wrapped and name in ("article", "main"):
+        own, inherited, wrapped = min(own, 0.0), inherited - wrapped, 0.0
+    return _Element(name, inherited + own, number, name in INLINE, wrapped + (own if wrapper else 0.0))
+
+
+def _evidence(name: str, attributes: str) -> tuple[float, bool]:
+    """An element's own evidence, and whether it could still wrap the main text."""
     found = ELEMENTS.get(name, 0.0)
     if attributes and name not in ("html", "body"):
         for value in _NAMED.findall(attributes):
-            words = _WORD.findall(value.lower())
+            words = _own_words(value)
             if not BOILERPLATE_NAMES.isdisjoint(words):
-                return min(found, -24.0)
+                return min(found, -24.0), found >= 0 and OTHER_ARTICLES.isdisjoint(words)
             found += max((CONTENT_NAMES.get(word, 0.0) for word in words), default=0.0)
-    return found
+    return found, False
+
+
+def _own_words(value: str) -> list[str]:
+    """Words of the names that say what an element is, not what it has: none
+    of has-sidebar, share-enabled or what follows a double hyphen."""
+    words: list[str] = []
+    for name in value.lower().split():
+        own = _WORD.findall(name.split("--")[0])
+        if own and own[-1] not in FEATURES:
+            words += takewhile(lambda word: word not in QUALIFIERS, own)
+    return words
 
 
 def label_blocks(blocks: list[Block]) -> list[bool]:

@@ -25,6 +25,26 @@ def test_text_after_an_empty_svg_stays():
         assert main_text(f"<article><p>Before {icon}the icon.</p><p>After it.</p></article>") == "Before the icon. After it."
 
 
+def test_names_of_wrappers_do_not_hide_the_main_text():
+    text = "The main text of this page is long enough to be told from what stands around it by length alone."
+    for page in (
+        f'<div class="content has-sidebar"><p>{text}</p></div>',
+        f'<article class="post share-enabled tag-search"><p>{text}</p></article>',
+        f'<div class="page page--with-menu"><p>{text}</p></div>',
+        f'<div class="sidebar-right"><article><p>{text}</p></article></div>',
+        f'<div id="banner-wrapper"><div><main class="entry"><p>{text}</p></main></div></div>',
+    ):
+        assert main_text(f"<body>{page}</body>") == text, page
+    for page in (
+        f'<div class="site-sidebar"><p>{text}</p></div>',
+        f'<div class="comments"><article><p>{text}</p></article></div>',
+        f'<div class="menu"><aside><article><p>{text}</p></article></aside></div>',
+        f'<div class="sidebar"><article class="ad"><p>{text}</p></article></div>',
+        f'<div class="cookie-notice--visible"><p>{text}</p></div>',
+    ):
+        assert main_text(f"<body>{page}</body>") == "", page
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "plain words only, without any tag at all, which are long enough to count", "<article><p>open", "</p></div>", "<p>" * 5000 + "deep", "&#0;&bogus;&#x110000;"]
     rows = extract_main_text(spark.createDataFrame([(i, p, "x") for i, p in enumerate(pages)], "page_id int, html string, text string")).orderBy("page_id").collect()
