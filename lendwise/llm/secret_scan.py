@@ -5,7 +5,8 @@ pass a battery of randomness tests: chi-squared uniformity over the alphabet,
 runs above and below its middle, and serial correlation.  A random string
 gives every p-value equally often, an ordinary one mostly small ones, so the
 share of false finds at any cut-off can be estimated from all strings of the
-corpus, apart for each encoding and length.
+corpus, for each encoding and length; where those are few, strings of similar
+length and encoding and what is usual count too.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ ALPHABETS = {
 _PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
 _SETS = {name: frozenset(letters) for name, letters in ALPHABETS.items()}
 BINS = 50
+#: A class of fewer strings than this leans on its neighbours and on what is usual.
+ENOUGH = 100
+#: Strings that stand for what is usual, half of them random; neighbours count as no more either.
+USUAL = 60
 
 Span = tuple[str, int, int]
 
@@ -121,8 +126,23 @@ def random_cutoffs(docs: DataFrame, text_col: str, false_share: float) -> dict[t
     groups: dict[tuple[str, int], list[int]] = {}
     for row in counted.groupBy("encoding", "length_class", "bin").agg(F.sum("n").alias("n")).collect():  # at most 7 x 32 x BINS rows
         groups.setdefault((row["encoding"], row["length_class"]), [0] * BINS)[row["bin"]] = row["n"]
+    return _cutoffs(groups, false_share)
+
+
+def _cutoffs(groups: dict[tuple[str, int], list[int]], false_share: float) -> dict[tuple[str, int], float]:
+    """A cut-off for each class from its own bins and, the fewer strings it
+    has, from others' of similar length and encoding and from usual ones."""
     cutoffs = {}
-    for group, bins in groups.items():
+    for group, own in groups.items():
+        lean = max(0.0, 1 - sum(own) / ENOUGH)
+        near = [0.0] * BINS
+        for other, others in groups.items():
+            if lean and other != group:
+                weight = 0.25 ** (abs(other[1] - group[1]) + (other[0] != group[0]))
+                near = [a + weight * n for a, n in zip(near, others, strict=True)]
+        near_weight = min(1.0, USUAL / max(sum(near), 1e-9))
+        bins = [n + lean * (near_weight * a + USUAL / 2 / BINS) for n, a in zip(own, near, strict=True)]
+        bins[0] += lean * USUAL / 2  # ordinary strings
         random = 2 * sum(bins[BINS // 2 :])
         for low in range(BINS // 2 + 1):
             kept = sum(bins[low:])

@@ -55,6 +55,18 @@ def test_random_strings_are_found_among_ordinary_ones(spark):
     assert sum(len(r["secrets"]) for r in found if not r["kind"]) < 30
 
 
+def test_random_strings_of_rare_lengths_and_encodings_are_found(spark):
+    rng = random.Random(5)
+    alphabets = (string.ascii_lowercase + string.digits, string.ascii_letters + string.digits)
+    keys = ["".join(rng.choices(letters, k=length)) for length in (20, 30, 41, 60, 83, 120, 170, 250, 350, 500, 700, 1000) for letters in alphabets]  # made up for the test
+    docs = spark.createDataFrame([(i, f"see {key} here") for i, key in enumerate(keys)], "doc_id long, text string")
+    assert sum(len(r["secrets"]) for r in find_secrets(docs).collect()) >= len(keys) - 2
+    alone = [len(find_secrets(docs.where(f"doc_id = {i}")).first()["secrets"]) for i in range(6)]
+    assert sum(alone) >= 5
+    slug = spark.createDataFrame([(1, "see release-notes-of-the-year-2024 here")], "doc_id long, text string")
+    assert find_secrets(slug.unionByName(docs)).where("doc_id = 1 AND text LIKE '%notes%'").first()["secrets"] == []
+
+
 def test_masking(spark):
     docs = spark.createDataFrame([(1, "a token=abcdef0 b", 5), (2, None, 6), (3, "plain", 7)], "doc_id long, text string, secrets int")
     assert [tuple(r) for r in mask_secrets(docs).orderBy("doc_id").collect()] == [(1, "a [assign] b", 5), (2, None, 6), (3, "plain", 7)]
