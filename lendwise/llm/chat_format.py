@@ -34,67 +34,59 @@ def unescape(text: str) -> str:
 
 
 def format_chats(turns: DataFrame, bpe: ByteBpe | None = None, learn_from: str = "assistant") -> DataFrame:
-    """(conv_id, token_ids, loss_mask) of each conversation.
-
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; rows go by
-    turn, then role, then text, nulls first, and repeated rows stay.  A null
-    role or text counts as empty, a null ``conv_id`` is a conversation of its
-    own.  The mask is 1 on texts of role ``learn_from`` and on the mark that
-    ends them, else 0.
+    """(conv_id, turn, role, token_ids, loss_mask) of each turn.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A conversation
+    is the rows of its ``conv_id`` one after the other, by turn, then role,
+    then text, nulls first; repeated rows stay, and null is a conversation of
+    its own.  It is never held as a whole, so it may be of any length.  A null
+    role or text counts as empty.  The mask is 1 on texts of role
+    ``learn_from`` and on the mark that ends them, else 0.
     """
     bpe = bpe or ByteBpe()
 
     @F.arrow_udf("struct<token_ids:array<int>,loss_mask:array<int>>")
-    def assemble(chats: pa.Array) -> pa.Array:
+    def assemble(roles: pa.Array, texts: pa.Array) -> pa.Array:
         begin, middle, end = range(bpe.size, bpe.size + 3)
         ids, masks = [], []
-        for chat in chats.to_pylist():
-            segments, changes, learned = [], [], False
-            for turn in chat:
-                role, text = turn["role"] or "", turn["text"] or ""
-                head, body = bpe.encode(role), bpe.encode(escape(text))
-                segments += [[begin], head, [middle], body, [end]]
-                change = np.zeros(len(head) + len(body) + 3, np.int32)
-                if learned:
-                    change[0] = -1  # the turn before has ended
-                if learned := role == learn_from:
-                    change[len(head) + 2] += 1  # the text begins
-                changes.append(change)
-            ids.append(np.concatenate(segments).astype(np.int32))
-            masks.append(np.cumsum(np.concatenate(changes)))
+        for role, text in zip(roles.to_pylist(), texts.to_pylist(), strict=True):
+            head, body = bpe.encode(role or ""), bpe.encode(escape(text or ""))
+            own = np.empty(len(head) + len(body) + 3, np.int32)
+            text_at = len(head) + 2
+            own[0], own[1 : text_at - 1], own[text_at - 1], own[text_at:-1], own[-1] = begin, head, middle, body, end
+            mask = np.zeros(len(own), np.int32)
+            mask[text_at:] = (role or "") == learn_from
+            ids.append(own)
+            masks.append(mask)
         return pa.StructArray.from_arrays([int_lists(ids), int_lists(masks)], names=["token_ids", "loss_mask"])
 
-    chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("chat"))
     # Spark repeats a deterministic function for each field taken of its result.
-    return chats.select("conv_id", assemble.asNondeterministic()("chat").alias("formatted")).select("conv_id", "formatted.*")
+    formatted = assemble.asNondeterministic()("role", "text").alias("formatted")
+    return turns.select("conv_id", "turn", "role", formatted).select("conv_id", "turn", "role", "formatted.*")
 
 
 def read_chats(formatted: DataFrame, bpe: ByteBpe | None = None) -> DataFrame:
-    """What the ids and masks say: (conv_id, turns, learned, rendered).
+    """What the ids and masks say: (conv_id, turn, role, said) of each turn.
 
-    ``turns`` holds each turn's role and unescaped text, ``learned`` the
-    unescaped texts under the mask and ``rendered`` the whole chat as text,
-    marks spelled out and control strings still escaped.
+    ``said`` holds the turn's ``role`` and unescaped ``text``, as ``learned``
+    the unescaped text under the mask, null if there is none, and as
+    ``rendered`` the whole turn as text, marks spelled out and control strings
+    still escaped.
     """
     bpe = bpe or ByteBpe()
-    turn = pa.struct([("role", pa.string()), ("text", pa.string())])
+    fields = ("role", "text", "learned", "rendered")
 
-    @F.arrow_udf("struct<turns:array<struct<role:string,text:string>>,learned:array<string>,rendered:string>")
+    @F.arrow_udf("struct<role:string,text:string,learned:string,rendered:string>")
     def parse(ids: pa.Array, masks: pa.Array) -> pa.Array:
         rows = []
         for own, mask in zip(int_arrays(ids), int_arrays(masks), strict=True):
             marks = np.flatnonzero(own >= bpe.size).tolist()
-            pieces = [bpe.decode(own[a + 1 : b]).decode() for a, b in pairwise(marks)]
-            edges = np.flatnonzero(np.diff(mask, prepend=0, append=0)).tolist()
-            under = [own[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
-            rendered = "".join(x for mark, piece in zip(marks, [*pieces, ""], strict=True) for x in (MARKS[own[mark] - bpe.size], piece))
-            rows.append(
-                {
-                    "turns": [{"role": role, "text": unescape(text)} for role, text in zip(pieces[::3], pieces[1::3])],
-                    "learned": [unescape(bpe.decode(part[part < bpe.size]).decode()) for part in under],
-                    "rendered": rendered,
-                }
-            )
-        return pa.array(rows, pa.struct([("turns", pa.list_(turn)), ("learned", pa.list_(pa.string())), ("rendered", pa.string())]))
-
-    return formatted.select("conv_id", parse("token_ids", "loss_mask").alias("chat")).select("conv_id", "chat.*")
+            role, text = (bpe.decode(own[a + 1 : b]).decode() for a, b in pairwise(marks))
+            under = own[mask > 0]
+            learned = unescape(bpe.decode(under[under < bpe.size]).decode()) if len(under) else None
+            begin, middle, end = (MARKS[own[mark] - bpe.size] for mark in marks)
+            rows.append((role, unescape(text), learned, f"{begin}{role}{middle}{text}{end}"))
+        return pa.StructArray.from_arrays([pa.array([row[i] for row in rows], pa.string()) for i in range(len(fields))], names=list(fields))
+
+    said = parse.asNondeterministic()("token_ids", "loss_mask").alias("said")
+    return formatted.select("conv_id", "turn", "role", said)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from lendwise.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, int_arrays
 from lendwise.llm.chat_format import format_chats, read_chats
@@ -102,15 +103,48 @@ def near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format the chats and read them back: turns, learned text, length."""
-    chats = read_chats(format_chats(turns))
-    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join("learned", "")
-    return chats.select(
-        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
-        F.char_length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
-        F.char_length("rendered").cast("bigint").alias("formatted_chars"),
-    )
+    """Format the chats and read them back: turns, learned text, length.
+
+    Turns stream in order through running digests, so a conversation may be
+    longer than memory.
+    """
+    said = read_chats(format_chats(turns)).select("conv_id", "turn", "role", "said.*", F.char_length("said.rendered").alias("length"))
+    said = said.toDF("conv_id", "turn", "given_role", "role", "text", "learned", "rendered", "length").drop("rendered")
+    ordered = said.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "given_role", "text")
+    counts = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(counts)])
+    return ordered.select("conv_id", "role", "text", "learned", "length").mapInArrow(_running_digests, schema)
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per run of equal conversation ids, which may span batches."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    id_type, running, own = pa.null(), False, None
+
+    def rows(done: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in done], t) for i, t in enumerate([id_type, *types])], names=names)
+
+    def finished() -> tuple:
+        return own, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    for batch in batches:
+        id_type, done = batch.schema.field(0).type, []
+        for conv_id, role, text, learned, length in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if not running or conv_id != own:
+                if running:
+                    done.append(finished())
+                running, own, n_turns, loss_chars, formatted_chars = True, conv_id, 0, 0, 0
+                turns, loss = hashlib.sha256(), hashlib.sha256()
+            n_turns += 1
+            turns.update(f"{role}\n{text}\n".encode())
+            formatted_chars += length
+            if learned:
+                loss_chars += len(learned)
+                loss.update(learned.encode())
+        yield rows(done)
+    if running:
+        yield rows([finished()])
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
