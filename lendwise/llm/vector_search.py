@@ -39,6 +39,9 @@ def top_inner_products(
     asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
     first = F.struct(F.xxhash64("id").alias("order"), "id", "vector")
     chosen = points.select(first.alias("p")).orderBy("p").limit(PIVOTS).select("p.*").collect()  # PIVOTS rows at most
+    lengths = sorted({len(row["vector"]) for row in chosen})
+    rarer = points.where(~F.length("vector").isin(lengths)).groupBy(F.length("vector")).agg(F.min(first).alias("p"))
+    chosen += rarer.select("p.*").collect()  # one pivot for each length that has none
     if not chosen:
         return data.sparkSession.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score bigint")
     pivots = {}

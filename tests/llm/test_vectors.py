@@ -84,3 +84,10 @@ def test_odd_rows_all_return(spark):
     rows = table("odd", "embeddings")
     assert jobs.near_vectors(spark, base_dir("odd")).count() == len(rows)
     jobs.nearest_vectors(spark, base_dir("odd")).collect()
+
+
+def test_rare_vector_lengths_are_searched(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(3000)] + [(5000 + i, [1.0, 2.0, float(i)]) for i in range(3)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_inner_products(vectors, vectors.where("vec_id = 5000")).orderBy("rank").collect()
+    assert [row["vec_id"] for row in found] == [5001, 5002]
