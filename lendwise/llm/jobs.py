@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from lendwise.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, int_arrays
 from lendwise.llm.chat_format import format_chats, read_chats
+from lendwise.llm.chat_repair import repair_chats
 from lendwise.llm.near_texts import near_duplicates
 from lendwise.llm.near_vectors import near_duplicate_vectors
 from lendwise.llm.page_text import extract_main_text
@@ -26,6 +27,7 @@ from lendwise.llm.secret_scan import find_secrets
 from lendwise.llm.source_mix import mix_sources
 from lendwise.llm.token_files import read_token_files, write_token_files
 from lendwise.llm.vector_search import top_inner_products
+from lendwise.operators.joins import join_on_groups
 from lendwise.session import new_output_dir
 from lendwise.sources.tables import read_table
 
@@ -152,3 +154,40 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     classifier = fit_classifier(docs, read_table(spark, base_dir, "labels"))
     return score_quality(docs, classifier).select("doc_id", "source", "lang", "quality.*")
+
+
+def chat_repair_digests(turns: DataFrame, chats: DataFrame) -> DataFrame:
+    """What is wrong with each conversation of ``turns``, its cheapest repair,
+    and a digest of the repaired turns; a row for every ``conv_id`` of ``chats``,
+    of which some may have no turns."""
+    found, repaired = repair_chats(turns)
+    schema = StructType([repaired.schema["conv_id"], *StructType.fromDDL("repaired_sha256 string")])
+    digests = repaired.select("conv_id", "role", "text").mapInArrow(_dialogue_digests, schema)
+    known = join_on_groups(chats.select("conv_id").distinct(), join_on_groups(found, digests, ["conv_id"], "left"), ["conv_id"], "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return known.select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
+
+
+def _dialogue_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest of ``role:text`` lines per run of equal conversation ids."""
+    id_type, digest, own = pa.null(), None, None
+
+    def table(done: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in done], id_type), pa.array([d for _, d in done], pa.string())], names=["conv_id", "repaired_sha256"])
+
+    for batch in batches:
+        id_type, done = batch.schema.field(0).type, []
+        for conv_id, role, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if digest is not None and conv_id == own:
+                digest.update(b"\n")
+            else:
+                if digest is not None:
+                    done.append((own, digest.hexdigest()))
+                own, digest = conv_id, hashlib.sha256()
+            digest.update(f"{role}:{text}".encode())
+        yield table(done)
+    if digest is not None:
+        yield table([(own, digest.hexdigest())])
