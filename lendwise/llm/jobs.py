@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from lendwise.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, int_arrays
 from lendwise.llm.chat_format import format_chats, read_chats
 from lendwise.llm.chat_repair import repair_chats
+from lendwise.llm.merkle import folded_root, hash_of, merkle_proofs, row_hash, siblings
 from lendwise.llm.near_texts import near_duplicates
 from lendwise.llm.near_vectors import near_duplicate_vectors
 from lendwise.llm.page_text import extract_main_text
@@ -191,3 +192,16 @@ def _dialogue_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield table(done)
     if digest is not None:
         yield table([(own, digest.hexdigest())])
+
+
+def document_proofs(docs: DataFrame, seen_text: str = "text") -> DataFrame:
+    """A manifest of ``docs``, and whether each document still belongs to it
+    when its text is found to be that of column ``seen_text``."""
+    def leaf(text: str):
+        return row_hash("doc_id", "source", "lang", "n_chars", text)
+
+    rows = docs.withColumn("seen_leaf", F.when(~F.col(seen_text).eqNullSafe(F.col("text")), leaf(seen_text)))
+    proofs = merkle_proofs(rows, leaf("text"), "source", "doc_id", keep=["doc_id", "seen_leaf"])
+    root = folded_root(F.coalesce("seen_leaf", "leaf"), "proof")
+    found = proofs.select("doc_id", "leaf", "subroot", "root", hash_of(F.array_join(siblings("proof"), "")).alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
