@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from lendwise.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, int_arrays
 from lendwise.llm.chat_format import format_chats, read_chats
 from lendwise.llm.chat_repair import repair_chats
+from lendwise.llm.language import fit_languages, label_languages
 from lendwise.llm.merkle import folded_root, hash_of, merkle_proofs, row_hash, siblings
 from lendwise.llm.near_texts import near_duplicates
 from lendwise.llm.near_vectors import near_duplicate_vectors
@@ -205,3 +206,13 @@ def document_proofs(docs: DataFrame, seen_text: str = "text") -> DataFrame:
     root = folded_root(F.coalesce("seen_leaf", "leaf"), "proof")
     found = proofs.select("doc_id", "leaf", "subroot", "root", hash_of(F.array_join(siblings("proof"), "")).alias("proof_sha256"), root.alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language by a model of the labelled documents outside a
+    held-out quarter, which shows how well it does on texts it has not seen."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = fit_languages(docs.where(~F.col("held_out")))
+    found = label_languages(docs.drop("lang"), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
