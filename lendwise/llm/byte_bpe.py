@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.text_pieces import piece_starts
 
-#: Distinct pieces that a worker remembers before it starts afresh.
-CACHED_PIECES = 1_000_000
+#: Memory for pieces met before, after which a worker starts afresh, and what an
+#: entry takes besides its bytes.
+CACHE_BYTES, ENTRY_BYTES = 48 << 20, 180
+#: Texts encoded at a time, so that a batch's texts and ids are not held twice.
+TEXTS_AT_ONCE = 256
 #: Pieces of more bytes than this are merged with a queue.
 LONG_PIECE = 256
 
@@ -31,14 +34,16 @@ class Merges(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.held = ranks, 0
 
     def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= CACHED_PIECES:
+        if self.held > CACHE_BYTES:
             self.clear()
+            self.held = 0
         whole = self.ranks.get(piece)
         ids = [whole] if whole is not None else [self.ranks[part] for part in merged(piece, self.ranks)]
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self.held += len(piece) + len(packed) + ENTRY_BYTES
         return packed
 
 
@@ -145,8 +150,10 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [bpe.encode(text) if text else np.zeros(0, "<u4") for text in texts.to_pylist()]
-        return int_lists(ids)
+        def part(start: int) -> pa.Array:
+            return int_lists([bpe.encode(text) if text else np.zeros(0, "<u4") for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+
+        return pa.concat_arrays([part(start) for start in range(0, max(1, len(texts)), TEXTS_AT_ONCE)])
 
     # Spark repeats a deterministic function in every expression on its result.
     return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col)))
