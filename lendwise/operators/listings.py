@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.features import loan_label
@@ -104,3 +104,25 @@ def version_changes(raw: DataFrame, status: str = "LoanStatus") -> DataFrame:
         latest_label.alias("latest_label"),
         (first_label != latest_label).alias("changed"),
     )
+
+
+def listing_versions(raw: DataFrame) -> DataFrame:
+    """The history of every listing: one row per unchanged version, with the
+    columns of the extracts (without the file), ``valid_from``, the first day
+    of its first month, and ``valid_to``, that of the next version.
+
+    A listing's row of a month is the one that :func:`current_state` keeps from
+    that month's files.  A version starts where any column differs from the
+    month before in which the listing occurs, so a value that returns starts
+    a new one, and a month without the listing ends nothing.  A listing has at
+    most a row per calendar month, however often its files are delivered.
+    """
+    rest = [c for c in raw.columns if c not in (KEY, FILE)]
+    per_file = keyed_data_rows(raw).groupBy(KEY, FILE).agg(F.max(F.struct(*rest)).alias("r"))
+    monthly = per_file.groupBy(KEY, extract_month().alias("_month")).agg(F.max(F.struct(F.col(FILE), F.col("r"))).alias("n"))
+    in_time = Window.partitionBy(KEY).orderBy("_month")
+    compared = monthly.select(KEY, "_month", F.col("n.r").alias("r"), F.lag("n.r").over(in_time).alias("before"))
+    starts = compared.where(F.col("before").isNull() | ~F.col("r").eqNullSafe(F.col("before")))
+    first_day = F.try_to_date(F.concat("_month", F.lit("-01")), "yyyy-MM-dd")
+    dated = starts.select(KEY, "r", first_day.alias("valid_from"), F.lead(first_day).over(in_time).alias("valid_to"))
+    return dated.select(*[KEY if c == KEY else F.col(f"r.{c}").alias(c) for c in raw.columns if c != FILE], "valid_from", "valid_to")

@@ -1,4 +1,4 @@
-"""Predecessor lookup within a key without one task per key.
+"""Predecessor lookup and running totals within a key without one task per key.
 
 A window over a whole key would send every row of a hot key to one task.
 Rows are instead cut into chunks that follow the order (a month of events,
@@ -8,7 +8,7 @@ the last row of the key's chunk before it from a table with one row per chunk.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,3 +31,25 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], values: Seq
     previous = F.when(F.col(key).isNotNull(), F.coalesce("_inner", "_carried"))
     joined = join_on_groups(local, carry, [key, "_chunk"], "left").withColumn("_previous", previous)
     return joined.select(*df.columns, *[F.col(f"_previous.{v}").alias(f"prev_{v}") for v in values], F.col("_previous").isNotNull().alias("has_prev"))
+
+
+def running_in_order(df: DataFrame, key: str, order: Sequence[str], totals: Mapping[str, tuple[str, str]], chunk: Column) -> DataFrame:
+    """Add running totals over the rows with the same key up to each row by
+    ``order``, ties included: per name, "sum" or "max" and the column.
+
+    ``chunk`` must never fall along the order.
+    """
+    functions = {"sum": F.sum, "max": F.max}
+    cut = df.withColumn("_chunk", chunk)
+    within = Window.partitionBy(key, "_chunk").orderBy(*order)
+    local = cut.select("*", F.struct(*[functions[how](c).over(within).alias(name) for name, (how, c) in totals.items()]).alias("_inner"))
+    per_chunk = cut.groupBy(key, "_chunk").agg(*[functions[how](c).alias(f"_{name}") for name, (how, c) in totals.items()])
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(key, "_chunk", *[functions[how](f"_{name}").over(earlier).alias(f"_{name}") for name, (how, _) in totals.items()])
+
+    def whole(name: str, how: str) -> Column:
+        inner, before = F.col(f"_inner.{name}"), F.col(f"_{name}")
+        return inner + F.coalesce(before, F.lit(0)) if how == "sum" else F.greatest(inner, before)
+
+    joined = join_on_groups(local, carry, [key, "_chunk"])
+    return joined.select(*df.columns, *[whole(name, how).alias(name) for name, (how, _) in totals.items()])

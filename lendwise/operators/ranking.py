@@ -116,24 +116,16 @@ def _rate(num: Column, den: Column) -> Column:
 
 def roc_points(counts: DataFrame, groups: Sequence[str] = ("model_id",)) -> DataFrame:
     """ROC curve: (0, 0), one point per distinct score, then (1, 1)."""
-    groups = list(groups)
-    inner = counts.select(
-        *groups,
-        F.col("point"),
-        F.col("threshold"),
-        _rate(F.col("fp"), F.col("n_neg_total")).alias("fpr"),
-        _rate(F.col("tp"), F.col("n_pos_total")).alias("tpr"),
-    )
-    per_group = counts.groupBy(*groups).agg(F.max("n_thresholds").alias("k"))
-    start = per_group.select(
-        *groups, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
-    )
-    end = per_group.select(
-        *groups, (F.col("k") + 1).cast("int").alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"),
-    )
-    return inner.unionByName(start).unionByName(end)
+    def row(point: Column, threshold: Column, fpr: Column, tpr: Column) -> Column:
+        return F.struct(point.cast("int").alias("point"), threshold.cast("double").alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr"))
+
+    own = row(F.col("point"), F.col("threshold"), _rate(F.col("fp"), F.col("n_neg_total")), _rate(F.col("tp"), F.col("n_pos_total")))
+    start = row(F.lit(0), F.lit(None), F.lit(0.0), F.lit(0.0))
+    end = row(F.col("n_thresholds") + 1, F.lit(None), F.lit(1.0), F.lit(1.0))
+    # The first and the last score bring the end points with them.
+    at_start, at_end = F.col("point") == 1, F.col("point") == F.col("n_thresholds")
+    points = F.when(at_start & at_end, F.array(start, own, end)).when(at_start, F.array(start, own)).when(at_end, F.array(own, end)).otherwise(F.array(own))
+    return counts.select(*groups, F.inline(points))
 
 
 def pr_points(counts: DataFrame, groups: Sequence[str] = ("model_id",)) -> DataFrame:

@@ -60,3 +60,24 @@ def score_all(
     paired = examples.select(*keep, F.struct(*features).alias("_x"), F.inline(every))
     margin = sum((F.col("_w")[i] * F.col(f"_x.{f}") for i, f in enumerate(features[1:], 1)), F.col("_w")[0] * F.col(f"_x.{features[0]}"))
     return paired.select(*keep, "model_id", sigmoid(margin).alias("p"))
+
+
+def score_reasons(
+    examples: DataFrame, cards: Mapping[int, Sequence[float]], means: Sequence[float], k: int = 4, features: Sequence[str] = FEATURES,
+    keep: Sequence[str] = (KEY, FILE),
+) -> DataFrame:
+    """Per row and scorecard, the up to ``k`` features that lower the score most
+    against a loan with mean features: rank, feature and contribution (weight
+    times distance from the mean), ties to the earlier feature.
+
+    The ranking is a sort of ten values within each row; no row moves.
+    """
+    listed = json.dumps([{"model_id": m, "_w": [float(w) for w in card]} for m, card in cards.items()])
+    every = F.from_json(F.lit(listed), "array<struct<model_id:bigint,_w:array<double>>>")
+    paired = examples.select(*keep, F.array(*[F.col(f) - F.lit(float(mean)) for f, mean in zip(features, means, strict=True)]).alias("_d"), F.inline(every))
+    parts = F.transform("_d", lambda d, i: F.struct((F.get("_w", i) * d).alias("contribution"), i.alias("position")))
+    lowest = F.slice(F.array_sort(F.filter(parts, lambda part: part["contribution"] < 0)), 1, k)
+    names = F.array(*[F.lit(f) for f in features])
+    return paired.select(*keep, "model_id", F.posexplode(lowest).alias("_i", "_part")).select(
+        *keep, "model_id", (F.col("_i") + 1).alias("rank"), F.get(names, F.col("_part.position")).alias("feature"), "_part.contribution"
+    )

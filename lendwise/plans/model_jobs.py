@@ -7,24 +7,29 @@ among candidate cells; the test split is touched only after the choice.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.functions.losses import sigmoid
 from lendwise.operators import ranking as R
 from lendwise.operators import training as T
-from lendwise.operators.validation import NON_FINITE, NOT_NUMERIC, MISSING_KEY, header_condition, tag_parse_outcome, drop_header_rows
+from lendwise.operators.listings import current_state
+from lendwise.operators.validation import NON_FINITE, NOT_NUMERIC, MISSING_KEY, header_condition, tag_parse_outcome, drop_header_rows, valid_rows
 from lendwise.operators.split import assign_split
 from lendwise.plans import inputs
-from lendwise.session import new_output_dir
+from lendwise.session import new_output_dir, written
 from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
 
 FEATURE_QUANTILE_LEVELS = (0.01, 0.25, 0.5, 0.75, 0.99)
 REGULARIZATION_PATH = (0.1, 0.03, 0.01, 0.003, 0.001, 0.0001)
 FITTED_ROLES = ("base", "candidate")
+# The year of an origination quarter such as "Q3 2023".
+ORIGINATION_QUARTER = r"^Q[1-4] ([0-9]{4})$"
 
 
 def _train(spark: SparkSession, base_dir: str, seed: int) -> DataFrame:
@@ -106,19 +111,16 @@ def run_grid(
 ) -> GridResult:
     """Fit the grid's cells on train and measure every fit on ``splits`` in one pass."""
     cells = T.read_cells(inputs.tuning_grid(spark, base_dir), roles)
-    # Parsed once for the fits and for the loss pass over every split.
-    rows = inputs.valid_split(spark, base_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = T.fit_cells(rows.filter(F.col("split") == "train"), cells)
-        losses: dict[tuple[int, str], tuple[int, float]] = {}
-        if fitted and splits:
-            measured = T.losses_by_split(
-                rows.filter(F.col("split").isin(list(splits))), {f.cell.cell_id: f.weights for f in fitted}
-            ).collect()
-            losses = {(int(r["key"]), r["split"]): (int(r["n_rows"]), r["mean_log_loss"]) for r in measured}
-    finally:
-        rows.unpersist()
-    return GridResult(inputs.valid_split(spark, base_dir, seed), fitted, losses)
+    # Parsed once, for the fits, the losses and whatever reads the result's rows.
+    rows = written(inputs.valid_split(spark, base_dir, seed), "training-rows")
+    fitted = T.fit_cells(rows.filter(F.col("split") == "train"), cells)
+    losses: dict[tuple[int, str], tuple[int, float]] = {}
+    if fitted and splits:
+        measured = T.losses_by_split(
+            rows.filter(F.col("split").isin(list(splits))), {f.cell.cell_id: f.weights for f in fitted}
+        ).collect()
+        losses = {(int(r["key"]), r["split"]): (int(r["n_rows"]), r["mean_log_loss"]) for r in measured}
+    return GridResult(rows, fitted, losses)
 
 
 def grid_search(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -243,6 +245,40 @@ def feature_correlations(spark: SparkSession, base_dir: str, seed: int = DEFAULT
     )
 
 
+# --- testing on later loans -------------------------------------------------
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str, reg_param: float = 1e-3, max_iter: int = 100) -> DataFrame:
+    """For each origination year, fit on the loans of all earlier years and
+    measure loss and ranking on that year's."""
+    current = current_state(inputs.extracts(spark, base_dir))
+    valid = valid_rows(tag_parse_outcome(current, keep=("LoanOriginationQuarter",)))
+    year = F.regexp_extract("LoanOriginationQuarter", ORIGINATION_QUARTER, 1)
+    rows = written(valid.where(year != "").select(year.cast("int").alias("year"), "label", *FEATURES), "walk-forward")
+    return backtest_by_year(rows, reg_param, max_iter)
+
+
+def backtest_by_year(rows: DataFrame, reg_param: float = 1e-3, max_iter: int = 100) -> DataFrame:
+    """The same for examples (year, label and the features), which are read
+    once per fit.  A year is left out if the earlier ones lack either label."""
+    spark = rows.sparkSession
+    counts = rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy("year").collect()
+    cell = T.Cell(0, "backtest", "l2", reg_param, max_iter)
+    weights, known, n_train, good = {}, [], 0, 0.0
+    for year, n, year_good in counts:
+        if 0 < good < n_train:
+            weights[year] = T.fit_cells(rows.where(F.col("year") < year), [cell])[0].weights
+            rate, share = good / n_train, year_good / n
+            known.append((year, n_train, -(share * math.log(rate) + (1 - share) * math.log(1 - rate))))
+        n_train, good = n_train + n, good + year_good
+    fitted = spark.createDataFrame(known, "year int, n_train bigint, baseline_log_loss double")
+    own = F.get(F.from_json(F.lit(json.dumps([weights])), "array<map<int,array<double>>>"), F.lit(0))[F.col("year")]
+    margin = sum((F.get("_w", i) * F.col(f) for i, f in enumerate(FEATURES)), F.lit(0.0))
+    scored = rows.withColumn("_w", own).where("_w is not null").select("year", sigmoid(margin).alias("p"), "label")
+    return R.summary_and_auc(scored, ["year"]).join(F.broadcast(fitted), "year").select(
+        "year", "n_train", F.col("n_rows").alias("n_test"), F.col("mean_log_loss").alias("log_loss"), "baseline_log_loss", "area_under_roc"
+    )
+
+
 # --- the training run ------------------------------------------------------
 
 @dataclass

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.functions.features import finite, loan_label, parse_number
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators import ranking as R
+from lendwise.operators.isotonic import rising_map
 from lendwise.operators.listings import current_columns
-from lendwise.operators.scoring import load_scorecards, one_per_file, score_all
+from lendwise.operators.scoring import load_scorecards, one_per_file, score_all, score_reasons
 from lendwise.plans import inputs
 from lendwise.session import new_output_dir
 from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
@@ -33,6 +35,15 @@ def batch_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(out_dir)
 
 
+def score_reason_codes(spark: SparkSession, base_dir: str, k: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Why each loan's score is low: up to ``k`` features that lower it most
+    against the average loan of the training split."""
+    cards = load_scorecards(inputs.scorecard_weights(spark, base_dir))
+    train = inputs.valid_split(spark, base_dir, seed).where("split = 'train'")
+    means = train.agg(*[F.coalesce(F.mean(f), F.lit(0.0)) for f in FEATURES]).first()
+    return score_reasons(one_per_file(inputs.valid(spark, base_dir)), cards, means, k)
+
+
 def score_loans(spark: SparkSession, base_dir: str, model_id: int = 101, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each valid row (repeats kept) scored by one scorecard, with label and split."""
     cards = load_scorecards(inputs.scorecard_weights(spark, base_dir))
@@ -224,6 +235,28 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.select(*pairs, F.col("n_listings").cast("bigint"), "auc_a", "auc_b", "log_loss_a", "log_loss_b")
 
 
+def recalibrate_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scorecard and recorded score, the good-loan probability that fits
+    the outcomes best while never falling as the score rises."""
+    return rising_map(_usable(spark, base_dir))
+
+
+def expected_loss_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scorecard and origination quarter: lent money, how much of it its
+    newest scores expect to go bad, and how much has."""
+    latest = F.max(F.struct("scored_at", "score_id", "p"))["p"].alias("p")
+    scores = inputs.score_outcomes(spark, base_dir).where("p is not null").groupBy("model_id", KEY).agg(latest)
+    current = current_columns(inputs.extracts(spark, base_dir), ["LoanStatus", "LoanOriginalAmount", "LoanOriginationQuarter"])
+    loans = current.select(KEY, "LoanOriginationQuarter", parse_number("LoanOriginalAmount").alias("amount"), loan_label("LoanStatus").alias("good"))
+    amount = F.col("amount")
+    return scores.join(loans.where(finite("amount")), KEY).groupBy("model_id", "LoanOriginationQuarter").agg(
+        F.count("*").alias("n_loans"),
+        F.sum(amount).alias("total_amount"),
+        F.sum((1 - F.col("p")) * amount).alias("expected_bad_amount"),
+        F.sum(F.when(F.col("good") == 0.0, amount).otherwise(0.0)).alias("actual_bad_amount"),
+    )
+
+
 # --- approximate dashboards -------------------------------------------------
 
 def _binned_with_both_classes(spark: SparkSession, base_dir: str, bins: int) -> DataFrame:

@@ -2,7 +2,7 @@
 jobs return.  Areas under ROC are stated as rank sums, independently of the
 running-count formulation the jobs use."""
 
-from lendwise.plans.extract_sql import WITH_TAGGED
+from lendwise.plans.extract_sql import FEATURE_LIST, WITH_TAGGED
 
 _CLIP = "least(greatest(p, 1e-15), 1 - 1e-15)"
 LOSS = f"CASE WHEN p IS NOT NULL AND label IS NOT NULL THEN -(label * ln({_CLIP}) + (1 - label) * ln(1 - {_CLIP})) END"
@@ -148,3 +148,21 @@ sh AS (SELECT g.model_id, g.month, g.n_rows, g.first_month,
        FROM g LEFT JOIN pb ON pb.model_id = g.model_id AND pb.month = g.month AND pb.bin = g.bin
        LEFT JOIN e ON e.model_id = g.model_id AND e.bin = g.bin)
 SELECT model_id, month, n_rows, first_month, sum((a - e) * ln(a / e)) AS psi FROM sh GROUP BY ALL"""
+
+# The map's value at p is the greatest, over starts a <= p, of the least mean
+# label from a to any end b >= p.
+RECALIBRATE_SCORECARDS_SQL = f"""WITH {USABLE_CTE},
+s AS (SELECT model_id, p, count(*) AS n_rows, sum(label) AS good FROM u GROUP BY ALL),
+c AS (SELECT *, sum(n_rows) OVER w AS n_to, sum(good) OVER w AS good_to FROM s WINDOW w AS (PARTITION BY model_id ORDER BY p)),
+m AS (SELECT a.model_id, b.p, min((b.good_to - a.good_to + a.good) / (b.n_to - a.n_to + a.n_rows))
+        OVER (PARTITION BY a.model_id, a.p ORDER BY b.p DESC) AS least
+      FROM c a JOIN c b ON a.model_id = b.model_id AND a.p <= b.p),
+v AS (SELECT model_id, p, max(least) AS calibrated_p FROM m GROUP BY ALL)
+SELECT model_id, p, n_rows, good / n_rows AS good_rate, calibrated_p FROM s JOIN v USING (model_id, p)"""
+
+_FEATURES = FEATURE_LIST.split(", ")
+SCORE_REASON_CODES_SQL = WITH_TAGGED + f""", {_ONE_PER_FILE}, {_CARDS},
+mean AS (SELECT {", ".join(f"avg({f}) AS m{i}" for i, f in enumerate(_FEATURES))} FROM split WHERE split = 'train'),
+parts AS ({" UNION ALL ".join(f"SELECT ListingKey, source_file, model_id, {i} AS position, '{f}' AS feature, w{i} * ({f} - m{i}) AS contribution FROM one, cards, mean" for i, f in enumerate(_FEATURES))}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ListingKey, source_file, model_id ORDER BY contribution, position) AS rank FROM parts WHERE contribution < 0)
+SELECT ListingKey, source_file, model_id, CAST(rank AS INTEGER) AS rank, feature, contribution FROM ranked WHERE rank <= 4"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.features import loan_label
 from lendwise.operators import events as E
-from lendwise.operators.listings import current_columns, current_state, merge_states, version_changes
+from lendwise.operators.borrowers import history_at_application
+from lendwise.operators.listings import current_columns, current_state, listing_versions, merge_states, version_changes
+from lendwise.operators.outcomes import with_outcomes
 from lendwise.operators.vintages import loss_curve, roll_rates_by_vintage
 from lendwise.plans import inputs
 from lendwise.session import new_output_dir
@@ -128,3 +130,23 @@ def delinquency_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     since origination."""
     cur = current_columns(inputs.extracts(spark, base_dir), ["LoanOriginationDate", "LoanOriginationQuarter"])
     return loss_curve(inputs.status_events(spark, base_dir), cur)
+
+
+def listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every listing with its period of validity, so that any
+    past month can be reproduced."""
+    return listing_versions(inputs.extracts(spark, base_dir))
+
+
+def borrower_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing, its borrower's earlier listings and how many of them were
+    known to be bad when it was made, without later knowledge."""
+    current = current_columns(inputs.extracts(spark, base_dir), ["ListingCreationDate", "MemberKey"])
+    return history_at_application(current, inputs.status_events(spark, base_dir))
+
+
+def score_outcome_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded scores, with the feed's latest status as the outcome where none
+    was recorded."""
+    reported = loan_status_upsert(spark, base_dir).select(KEY, loan_label("LoanStatus").alias("feed_label"))
+    return with_outcomes(inputs.score_outcomes(spark, base_dir), reported, KEY)

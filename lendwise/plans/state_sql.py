@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the listing-state and
 status-feed jobs return."""
 
-from lendwise.plans.extract_sql import DATA_ROWS_CTE, RAW_COLS
+from lendwise.plans.extract_sql import DATA_ROWS_CTE, RAW_COLS, _num
 from lendwise.plans.score_sql import USABLE_CTE, _rank_sum_auc
 from lendwise.spec import EXTRACT_COLUMNS
 
@@ -125,3 +125,38 @@ j AS (SELECT grid.LoanOriginationQuarter, CAST(grid.m AS INTEGER) AS months_sinc
 SELECT *, CAST(sum(n_new_losses) OVER (PARTITION BY LoanOriginationQuarter ORDER BY months_since_origination) AS BIGINT) AS n_losses,
        sum(n_new_losses) OVER (PARTITION BY LoanOriginationQuarter ORDER BY months_since_origination) / n_listings AS loss_rate
 FROM j"""
+
+_VERSION_COLUMNS = ", ".join(EXTRACT_COLUMNS)
+LISTING_HISTORY_SQL = f"""WITH {DATA_ROWS_CTE},
+monthly AS (SELECT *, {_MONTH} AS month FROM data WHERE ListingKey IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY ListingKey, {_MONTH} ORDER BY source_file DESC, {_ROW_ORDER}) = 1),
+compared AS (SELECT *, row({_VERSION_COLUMNS})::VARCHAR AS own,
+                    lag(row({_VERSION_COLUMNS})::VARCHAR) OVER (PARTITION BY ListingKey ORDER BY month) AS before FROM monthly),
+starts AS (SELECT {_VERSION_COLUMNS}, CAST(month || '-01' AS DATE) AS valid_from FROM compared WHERE own IS DISTINCT FROM before)
+SELECT *, lead(valid_from) OVER (PARTITION BY ListingKey ORDER BY valid_from) AS valid_to FROM starts"""
+
+BORROWER_HISTORY_FEATURES_SQL = f"""WITH {CURRENT_CTE}, {FIRST_CTE},
+l AS (SELECT ListingKey, MemberKey, CASE WHEN regexp_full_match(ListingCreationDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?')
+        THEN TRY_CAST(ListingCreationDate[:26] AS TIMESTAMP) END AS moment FROM cur),
+pairs AS (SELECT a.ListingKey, b.ListingKey AS prior, a.moment FROM l a JOIN l b ON a.MemberKey = b.MemberKey AND b.moment < a.moment),
+known AS (SELECT pairs.ListingKey, prior, arg_max(LoanStatus, row(event_time, event_id)) AS status
+          FROM pairs LEFT JOIN first ON first.ListingKey = prior AND event_time <= moment AND ingest_time <= moment AND LoanStatus IS NOT NULL
+          GROUP BY ALL),
+n AS (SELECT ListingKey, count(*) AS n_prior, count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN {_GOOD}) AS n_prior_bad FROM known GROUP BY ALL)
+SELECT l.ListingKey, CASE WHEN MemberKey IS NOT NULL AND moment IS NOT NULL THEN coalesce(n_prior, 0) END AS n_prior,
+       CASE WHEN MemberKey IS NOT NULL AND moment IS NOT NULL THEN coalesce(n_prior_bad, 0) END AS n_prior_bad
+FROM l LEFT JOIN n USING (ListingKey)"""
+
+SCORE_OUTCOME_BACKFILL_SQL = f"""WITH {LATEST_CTE}
+SELECT score_id, model_id, s.ListingKey, scored_at, p,
+       CASE WHEN label IS NOT NULL THEN label WHEN LoanStatus IS NOT NULL THEN (LoanStatus IN {_GOOD})::INT::DOUBLE END AS label,
+       CASE WHEN label IS NOT NULL THEN 'recorded' WHEN LoanStatus IS NOT NULL THEN 'feed' END AS label_source
+FROM score_outcomes s LEFT JOIN latest ON s.ListingKey = latest.ListingKey"""
+
+EXPECTED_LOSS_BY_VINTAGE_SQL = f"""WITH {CURRENT_CTE},
+s AS (SELECT model_id, ListingKey, p FROM score_outcomes WHERE p IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY model_id, ListingKey ORDER BY scored_at DESC, score_id DESC) = 1),
+l AS (SELECT ListingKey, LoanOriginationQuarter, coalesce(LoanStatus IN {_GOOD}, false) AS good, {_num('LoanOriginalAmount')} AS amount FROM cur)
+SELECT model_id, LoanOriginationQuarter, count(*) AS n_loans, sum(amount) AS total_amount, sum((1 - p) * amount) AS expected_bad_amount,
+       coalesce(sum(amount) FILTER (WHERE NOT good), 0) AS actual_bad_amount
+FROM s JOIN l USING (ListingKey) WHERE isfinite(amount) GROUP BY ALL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,11 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under :func:`shared_root`."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/lendwise/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, so that all later steps
+    see the same rows and a lost executor repeats nothing before them."""
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lendwise.operators.listings import current_columns, current_state, version_changes
+from lendwise.operators.listings import current_columns, current_state, listing_versions, version_changes
 from lendwise.plans.state_jobs import read_current_state, upsert_extracts
 from lendwise.sources.tables import read_table
 from tests.conftest import data_dir
@@ -69,3 +69,25 @@ def test_changes_follow_the_row_that_wins(spark):
     rows = [("A", "1", "Late", "listings_2020-01_a.csv"), ("A", "2", "Current", "listings_2020-02_a.csv"), ("A", "1", "Zeta", "listings_2020-02_a.csv")]
     raw = spark.createDataFrame(rows, "ListingKey string, ListingNumber string, LoanStatus string, source_file string")
     assert version_changes(raw).first()["latest_status"] == "Current"
+
+
+def test_versions_of_a_listing(spark):
+    rows = [
+        ("A", "Current", "x", "listings_2024-01_a.csv"),
+        ("A", "Current", "x", "listings_2024-01_a.csv"),
+        ("A", "Late", "x", "listings_2024-01_b.csv"),  # the later file of the month counts
+        ("A", "Late", "x", "listings_2024-03_a.csv"),
+        ("A", "Current", None, "listings_2024-04_a.csv"),
+        ("A", "Late", "x", "listings_2024-06_a.csv"),
+        ("B", None, None, "listings_2024-02_a.csv"),
+        ("B", None, None, "listings_2024-05_a.csv"),
+        ("ListingKey", "LoanStatus", "Term", "listings_2024-05_a.csv"),
+    ]
+    versions = listing_versions(spark.createDataFrame(rows, "ListingKey string, LoanStatus string, Term string, source_file string"))
+    found = sorted((r[0], str(r.valid_from), r[1], r[2], r.valid_to and str(r.valid_to)) for r in versions.collect())
+    assert found == [
+        ("A", "2024-01-01", "Late", "x", "2024-04-01"),
+        ("A", "2024-04-01", "Current", None, "2024-06-01"),
+        ("A", "2024-06-01", "Late", "x", None),
+        ("B", "2024-02-01", None, None, None),
+    ]

@@ -9,6 +9,7 @@ from lendwise.operators.events import first_deliveries, latest_status
 from lendwise.operators.validation import drop_header_rows, tag_parse_outcome, valid_rows
 from lendwise.spec import RAW_COLUMNS
 from lendwise.streaming import extract_streams as X
+from lendwise.streaming import outcome_streams as O
 from lendwise.streaming import status_streams as S
 
 BASE = {
@@ -114,3 +115,34 @@ def test_status_stream_handles_late_and_redelivered_events(spark, scratch_dir):
     assert daily[(dt.date(2024, 1, 1), "Current")] == (2, 2)
     assert daily[(dt.date(2024, 1, 1), None)] == (1, 1)
     assert sum(v[0] for v in daily.values()) == 6
+
+
+def test_outcomes_follow_the_latest_status(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "out", "ckpt"))
+    t, h = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
+    batches = [
+        [(1, "A", t, t + h, "Current", 0), (2, "B", t, t + 9 * h, "Defaulted", 0), (3, "D", t, t + 9 * h, "Current", 0)],
+        [(4, "A", t + 5 * h, t + 6 * h, "Chargedoff", 90)],                                      # A turns bad
+        [(5, "A", t + 2 * h, t + 99 * h, "Completed", 0), (3, "D", t, t + h, None, None)],       # late for A; D's first delivery had no status
+    ]
+    scores = spark.createDataFrame(
+        [(1, 7, "A", t, 0.5, None), (2, 7, "A", t, None, 1.0), (3, 8, "A", t, 0.1, None), (4, 7, "B", t, 0.2, None), (5, 7, "C", t, 0.3, None), (6, 7, "D", t, 0.3, None)],
+        "score_id bigint, model_id bigint, ListingKey string, scored_at timestamp_ntz, p double, label double",
+    )
+    expected = [
+        {1: 1.0, 2: 1.0, 3: 1.0, 4: 0.0, 5: None, 6: 1.0},
+        {1: 0.0, 2: 1.0, 3: 0.0, 4: 0.0, 5: None, 6: 1.0},
+        {1: 0.0, 2: 1.0, 3: 0.0, 4: 0.0, 5: None, 6: None},
+    ]
+    for events, labels in zip(batches, expected, strict=True):
+        events_frame(spark, events).coalesce(1).write.mode("append").parquet(src)
+        O.start_outcome_backfill(spark, scores, src, out, ckpt).awaitTermination()
+        done = O.read_completed_scores(spark, scores, out).collect()
+        assert {r.score_id: r.label for r in done} == labels
+        assert {r.score_id: r.label_source for r in done} == {i: None if y is None else "recorded" if i == 2 else "feed" for i, y in labels.items()}
+    # The last batch is run again, as after a crash before its commit.
+    last = max(glob.glob(os.path.join(ckpt, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    for name in (os.path.basename(last), f".{os.path.basename(last)}.crc"):
+        os.rename(os.path.join(ckpt, "commits", name), os.path.join(scratch_dir, f"lost{name}"))
+    O.start_outcome_backfill(spark, scores, src, out, ckpt).awaitTermination()
+    assert {r.score_id: r.label for r in O.read_completed_scores(spark, scores, out).collect()} == expected[-1]
