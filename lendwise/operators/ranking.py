@@ -269,3 +269,55 @@ def binned_counts(scored: DataFrame, groups: Sequence[str], p: str = "p", label:
         F.sum("n_pos").over(whole).alias("n_pos_total"),
         F.sum("n_neg").over(whole).alias("n_neg_total"),
     )
+
+
+def _interval(sums: DataFrame, keys: Sequence[str], z: float = 1.959964) -> DataFrame:
+    """Area and confidence interval from the placements' sums (n, sum and sum of
+    squares of good loans in n1, s1, q1; of bad loans in n0, s0, q0)."""
+    def spread(i: int) -> Column:
+        n, s, q = F.col(f"n{i}"), F.col(f"s{i}"), F.col(f"q{i}")
+        return F.when(n >= 2, F.greatest(F.lit(0.0), q - s * s / n) / (n - 1) / n)
+
+    estimate, error = F.when((F.col("n1") > 0) & (F.col("n0") > 0), F.col("s1") / F.col("n1")), F.sqrt(spread(1) + spread(0))
+    return sums.select(*keys, F.col("n1").alias("n_good"), F.col("n0").alias("n_bad"), estimate.alias("estimate"), error.alias("std_error")).select(
+        "*", (F.col("estimate") - z * F.col("std_error")).alias("low"), (F.col("estimate") + z * F.col("std_error")).alias("high")
+    )
+
+
+def _sums(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums of placements ``v1`` of ``n_pos`` good and ``v0`` of ``n_neg`` bad loans a row."""
+    def total(n: str, v: Column | None, name: str) -> Column:
+        value = F.col(n) if v is None else F.coalesce(F.col(n) * v, F.lit(0.0))
+        return F.sum(value).alias(name)
+
+    parts = [total(n, v, f"{name}{i}") for i, n in ((1, "n_pos"), (0, "n_neg")) for name, v in (("n", None), ("s", F.col(f"v{i}")), ("q", F.col(f"v{i}") * F.col(f"v{i}")))]
+    return placed.groupBy(*keys).agg(*parts)
+
+
+def placements(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per distinct score, the share of bad loans that a good loan there ranks
+    above (v1) and of good loans that rank above a bad one there (v0), ties half."""
+    above_bad = F.col("n_neg_total") - F.col("fp") + F.col("n_neg") / 2
+    below_good = F.col("tp") - F.col("n_pos") / 2
+    return counts.select(*groups, F.col("threshold").alias("p"), "n_pos", "n_neg", _rate(above_bad, F.col("n_neg_total")).alias("v1"), _rate(below_good, F.col("n_pos_total")).alias("v0"))
+
+
+def auc_intervals(scored: DataFrame, groups: Sequence[str] = ("model_id",)) -> DataFrame:
+    """Area under ROC per group with its standard error and 95% interval, from
+    the variance of the loans' placements: n_good, n_bad, estimate, std_error,
+    low and high.  Loans of equal score are counted, never compared in pairs."""
+    return _interval(_sums(placements(threshold_counts(scored, groups), groups), groups), groups)
+
+
+def auc_difference_intervals(common: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The same for the difference of two scores of the same loans (``p_a``,
+    ``p_b`` and ``label``): the variance is that of each loan's difference, so
+    what both scores share does not blur the comparison."""
+    good, bad = (F.count(F.when(F.col("label") == y, 1)) for y in (1.0, 0.0))
+    joint = common.groupBy(*groups, "p_a", "p_b").agg(good.alias("n_pos"), bad.alias("n_neg"))
+    for side in "ab":
+        counts = threshold_counts(common, groups, p=f"p_{side}")
+        own = placements(counts, groups).select(*groups, F.col("p").alias(f"p_{side}"), F.col("v1").alias(f"{side}1"), F.col("v0").alias(f"{side}0"))
+        joint = join_on_groups(joint, own, [*groups, f"p_{side}"])
+    placed = joint.withColumn("v1", F.col("a1") - F.col("b1")).withColumn("v0", F.col("a0") - F.col("b0"))
+    return _interval(_sums(placed, groups), groups)

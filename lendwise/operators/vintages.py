@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.functions.features import finite, parse_number
 from lendwise.operators.events import first_deliveries, transitions
 from lendwise.spec import KEY
 
@@ -123,3 +124,45 @@ def loss_curve(events: DataFrame, current: DataFrame, loss_statuses: Iterable[st
         n_losses.cast("bigint").alias("n_losses"),
         (n_losses / F.col("n_listings")).alias("loss_rate"),
     )
+
+
+#: Statuses that end a loan without a loss.
+CLOSED_STATUSES = ("Completed", "Cancelled")
+
+
+def _leading_date(text: str) -> Column:
+    return F.try_to_date(F.regexp_extract(text, r"^\d{4}-\d{2}-\d{2}", 0), "yyyy-MM-dd")
+
+
+def survival_curve(events: DataFrame, current: DataFrame, end: str) -> DataFrame:
+    """Share of loans that survive each day since origination without loss, per
+    credit score (Kaplan-Meier).
+
+    A loan counts as at risk only while it was observed: until its loss, until
+    it was closed, or until ``end``.  Its end is the earliest one reported by
+    the feed's first deliveries or by its current row (dated by ClosedDate); of
+    a loss and a closure on one day the loss counts.  One row per credit score
+    and day with a loss: n_at_risk, n_losses and survival.  Scores that are no
+    finite number are one null group.
+    """
+    last = F.lit(end).cast("date")
+
+    def ending(status: str, day: Column) -> Column:
+        kind = F.when(F.col(status).isin(*LOSS_STATUSES), 0).when(F.col(status).isin(*CLOSED_STATUSES), 1)
+        return F.when(kind.isNotNull() & (day <= last), F.struct(day.alias("day"), kind.alias("kind")))
+
+    reported = first_deliveries(events).select(KEY, ending("LoanStatus", F.to_date("event_time")).alias("end")).where("end is not null")
+    first_end = reported.groupBy(KEY).agg(F.min("end").alias("fed"))
+    score = parse_number("CreditScoreRangeLower")
+    loans = current.select(
+        KEY, F.when(finite(score), score).alias("credit_score"), _leading_date("LoanOriginationDate").alias("start"), ending("LoanStatus", _leading_date("ClosedDate")).alias("own")
+    ).where(F.col("start") <= last)
+    ended = loans.join(first_end, KEY, "left").withColumn("end", F.least("own", "fed"))
+    lived = F.greatest(F.lit(0), F.date_diff(F.coalesce("end.day", last), "start")).alias("day")
+    per_day = ended.groupBy("credit_score", lived).agg(F.count("*").alias("n"), F.count(F.when(F.col("end.kind") == 0, 1)).alias("n_losses"))
+    # A row per score and day: a calendar's length, however many loans there are.
+    own = Window.partitionBy("credit_score").orderBy(F.desc("day"))
+    at_risk = per_day.withColumn("n_at_risk", F.sum("n").over(own)).where("n_losses > 0")
+    so_far = Window.partitionBy("credit_score").orderBy("day")
+    survival = F.product(1 - F.col("n_losses") / F.col("n_at_risk")).over(so_far)
+    return at_risk.select("credit_score", "day", "n_at_risk", "n_losses", survival.alias("survival"))

@@ -271,7 +271,7 @@ def backtest_by_year(rows: DataFrame, reg_param: float = 1e-3, max_iter: int = 1
             known.append((year, n_train, -(share * math.log(rate) + (1 - share) * math.log(1 - rate))))
         n_train, good = n_train + n, good + year_good
     fitted = spark.createDataFrame(known, "year int, n_train bigint, baseline_log_loss double")
-    own = F.get(F.from_json(F.lit(json.dumps([weights])), "array<map<int,array<double>>>"), F.lit(0))[F.col("year")]
+    own = F.get(F.from_json(F.lit(json.dumps([weights])), "array<map<string,array<double>>>"), F.lit(0))[F.col("year").cast("string")]
     margin = sum((F.get("_w", i) * F.col(f) for i, f in enumerate(FEATURES)), F.lit(0.0))
     scored = rows.withColumn("_w", own).where("_w is not null").select("year", sigmoid(margin).alias("p"), "label")
     return R.summary_and_auc(scored, ["year"]).join(F.broadcast(fitted), "year").select(

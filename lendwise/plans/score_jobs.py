@@ -13,7 +13,7 @@ from lendwise.operators.isotonic import rising_map
 from lendwise.operators.listings import current_columns
 from lendwise.operators.scoring import load_scorecards, one_per_file, score_all, score_reasons
 from lendwise.plans import inputs
-from lendwise.session import new_output_dir
+from lendwise.session import new_output_dir, written
 from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
 
 SCORE_QUANTILE_LEVELS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -201,22 +201,35 @@ def performance_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every pair of scorecards compared on the listings both scored.
+def _latest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each scorecard's latest usable score of every listing."""
+    newest = F.max(F.struct("scored_at", "score_id", "p", "label")).alias("s")
+    return _usable(spark, base_dir).groupBy("model_id", KEY).agg(newest).select("model_id", KEY, "s.p", "s.label")
+
+
+def _common_listings(latest: DataFrame) -> DataFrame:
+    """Listings that two scorecards scored with the same outcome.
 
-    Each scorecard keeps one row per listing (its latest score), so a
-    listing contributes at most one row per scorecard and the pairing is an
-    equi-join on the listing, bounded by the number of scorecards.
+    A listing has at most one row per scorecard, so the pairing is an equi-join
+    on the listing, bounded by the number of scorecards.
     """
-    latest = (
-        _usable(spark, base_dir)
-        .groupBy("model_id", KEY)
-        .agg(F.max(F.struct("scored_at", "score_id", "p", "label")).alias("s"))
-        .select("model_id", KEY, "s.p", "s.label")
-    )
     a = latest.select(F.col("model_id").alias("model_a"), KEY, F.col("p").alias("p_a"), F.col("label").alias("y_a"))
     b = latest.select(F.col("model_id").alias("model_b"), KEY, F.col("p").alias("p_b"), F.col("label").alias("y_b"))
-    common = a.join(b, KEY).filter((F.col("model_a") < F.col("model_b")) & (F.col("y_a") == F.col("y_b")))
+    return a.join(b, KEY).filter((F.col("model_a") < F.col("model_b")) & (F.col("y_a") == F.col("y_b")))
+
+
+def scorecard_auc_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How sure each scorecard's area under ROC is, and each difference between
+    two scorecards on the listings both scored."""
+    latest = written(_latest_scores(spark, base_dir), "latest-scores")
+    single = R.auc_intervals(latest).select(F.col("model_id").alias("model_a"), F.lit(None).cast("bigint").alias("model_b"), "*").drop("model_id")
+    common = _common_listings(latest).select("model_a", "model_b", "p_a", "p_b", F.col("y_a").alias("label"))
+    return single.unionByName(R.auc_difference_intervals(common, ["model_a", "model_b"]))
+
+
+def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of scorecards compared on the listings both scored."""
+    common = _common_listings(_latest_scores(spark, base_dir))
     pairs = ["model_a", "model_b"]
     long = common.select(*pairs, F.lit("a").alias("side"), F.col("p_a").alias("p"), F.col("y_a").alias("label")).unionByName(
         common.select(*pairs, F.lit("b").alias("side"), F.col("p_b").alias("p"), F.col("y_a").alias("label"))

@@ -166,3 +166,20 @@ mean AS (SELECT {", ".join(f"avg({f}) AS m{i}" for i, f in enumerate(_FEATURES))
 parts AS ({" UNION ALL ".join(f"SELECT ListingKey, source_file, model_id, {i} AS position, '{f}' AS feature, w{i} * ({f} - m{i}) AS contribution FROM one, cards, mean" for i, f in enumerate(_FEATURES))}),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY ListingKey, source_file, model_id ORDER BY contribution, position) AS rank FROM parts WHERE contribution < 0)
 SELECT ListingKey, source_file, model_id, CAST(rank AS INTEGER) AS rank, feature, contribution FROM ranked WHERE rank <= 4"""
+
+# Every good loan beside every bad one gives the loans' placements; for two
+# scorecards, their differences.
+SCORECARD_AUC_INTERVALS_SQL = f"""WITH {USABLE_CTE},
+latest AS (SELECT model_id, ListingKey, p, label FROM u QUALIFY row_number() OVER (PARTITION BY model_id, ListingKey ORDER BY scored_at DESC, score_id DESC) = 1),
+x AS (SELECT model_id AS model_a, NULL::BIGINT AS model_b, ListingKey, label, p AS pa, 0.0::DOUBLE AS pb FROM latest
+      UNION ALL SELECT a.model_id, b.model_id, a.ListingKey, a.label, a.p, b.p
+      FROM latest a JOIN latest b ON a.ListingKey = b.ListingKey AND a.label = b.label AND a.model_id < b.model_id),
+v AS (SELECT o.model_a, o.model_b, o.ListingKey, o.label AS label,
+             avg((1 + sign(o.pa - w.pa) * (2 * o.label - 1)) / 2) - avg(CASE WHEN o.model_b IS NULL THEN 0 ELSE (1 + sign(o.pb - w.pb) * (2 * o.label - 1)) / 2 END) AS placed
+      FROM x o JOIN x w ON o.model_a = w.model_a AND o.model_b IS NOT DISTINCT FROM w.model_b AND o.label <> w.label GROUP BY ALL),
+n AS (SELECT model_a, model_b, count(*) FILTER (WHERE label = 1) AS n_good, count(*) FILTER (WHERE label = 0) AS n_bad FROM x GROUP BY ALL),
+s AS (SELECT model_a, model_b, avg(placed) FILTER (WHERE label = 1) AS estimate,
+             sqrt(var_samp(placed) FILTER (WHERE label = 1) / count(*) FILTER (WHERE label = 1) + var_samp(placed) FILTER (WHERE label = 0) / count(*) FILTER (WHERE label = 0)) AS std_error
+      FROM v GROUP BY ALL)
+SELECT n.model_a, n.model_b, n_good, n_bad, estimate, std_error, estimate - 1.959964 * std_error AS low, estimate + 1.959964 * std_error AS high
+FROM n LEFT JOIN s ON n.model_a = s.model_a AND n.model_b IS NOT DISTINCT FROM s.model_b"""

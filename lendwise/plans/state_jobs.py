@@ -16,7 +16,7 @@ from lendwise.operators import events as E
 from lendwise.operators.borrowers import history_at_application
 from lendwise.operators.listings import current_columns, current_state, listing_versions, merge_states, version_changes
 from lendwise.operators.outcomes import with_outcomes
-from lendwise.operators.vintages import loss_curve, roll_rates_by_vintage
+from lendwise.operators.vintages import loss_curve, roll_rates_by_vintage, survival_curve
 from lendwise.plans import inputs
 from lendwise.session import new_output_dir
 from lendwise.spec import FILE, KEY
@@ -150,3 +150,10 @@ def score_outcome_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     was recorded."""
     reported = loan_status_upsert(spark, base_dir).select(KEY, loan_label("LoanStatus").alias("feed_label"))
     return with_outcomes(inputs.score_outcomes(spark, base_dir), reported, KEY)
+
+
+def default_survival(spark: SparkSession, base_dir: str, end: str = "2026-06-30") -> DataFrame:
+    """Per credit score, the share of loans that survive each day since
+    origination without loss, as observed up to ``end``."""
+    columns = ["LoanStatus", "ClosedDate", "CreditScoreRangeLower", "LoanOriginationDate"]
+    return survival_curve(inputs.status_events(spark, base_dir), current_columns(inputs.extracts(spark, base_dir), columns), end)

@@ -160,3 +160,17 @@ l AS (SELECT ListingKey, LoanOriginationQuarter, coalesce(LoanStatus IN {_GOOD},
 SELECT model_id, LoanOriginationQuarter, count(*) AS n_loans, sum(amount) AS total_amount, sum((1 - p) * amount) AS expected_bad_amount,
        coalesce(sum(amount) FILTER (WHERE NOT good), 0) AS actual_bad_amount
 FROM s JOIN l USING (ListingKey) WHERE isfinite(amount) GROUP BY ALL"""
+
+_ENDING = "CASE WHEN LoanStatus IN ('Chargedoff', 'Defaulted') THEN 0 WHEN LoanStatus IN ('Completed', 'Cancelled') THEN 1 END"
+DEFAULT_SURVIVAL_SQL = f"""WITH {CURRENT_CTE}, {FIRST_CTE},
+ends AS (SELECT ListingKey, CAST(event_time AS DATE) AS day, {_ENDING} AS kind FROM first
+         UNION ALL SELECT ListingKey, TRY_CAST(ClosedDate[:10] AS DATE), {_ENDING} FROM cur),
+e AS (SELECT ListingKey, day, kind FROM ends WHERE kind IS NOT NULL AND day <= DATE '2026-06-30'
+      QUALIFY row_number() OVER (PARTITION BY ListingKey ORDER BY day, kind) = 1),
+l AS (SELECT CASE WHEN isfinite({_num('CreditScoreRangeLower')}) THEN {_num('CreditScoreRangeLower')} END AS credit_score, coalesce(kind = 0, false) AS lost,
+             greatest(0, coalesce(day, DATE '2026-06-30') - TRY_CAST(LoanOriginationDate[:10] AS DATE)) AS lived
+      FROM cur LEFT JOIN e USING (ListingKey) WHERE TRY_CAST(LoanOriginationDate[:10] AS DATE) <= DATE '2026-06-30'),
+d AS (SELECT credit_score, lived AS day, count(*) AS n_losses FROM l WHERE lost GROUP BY ALL),
+r AS (SELECT d.credit_score, day, count(*) AS n_at_risk, any_value(n_losses) AS n_losses
+      FROM d JOIN l ON l.credit_score IS NOT DISTINCT FROM d.credit_score AND lived >= day GROUP BY ALL)
+SELECT credit_score, CAST(day AS INTEGER) AS day, n_at_risk, n_losses, product(1 - n_losses / n_at_risk) OVER (PARTITION BY credit_score ORDER BY day) AS survival FROM r"""

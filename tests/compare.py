@@ -39,12 +39,19 @@ def _norm(v, digits: int):
     return v
 
 
+def _same(a, b, digits: int) -> bool:
+    """Equal, or doubles that were rounded apart."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1.01 * 10.0 ** (1 - digits))
+    return a == b
+
+
 def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
 def rows_equal(spark_df, con, sql: str, digits: int = 9):
-    """Return (ok, message) comparing rows as multisets after rounding doubles."""
+    """Return (ok, message) comparing rows as multisets, doubles to ``digits`` digits or nearly so."""
     got_cols = spark_df.columns
     res = con.execute(sql)
     want_cols = [d[0] for d in res.description]
@@ -56,6 +63,6 @@ def rows_equal(spark_df, con, sql: str, digits: int = 9):
         return False, f"row counts differ: spark {len(got)} vs sql {len(want)}"
     got_s, want_s = sorted(got, key=_key), sorted(want, key=_key)
     for a, b in zip(got_s, want_s):
-        if a != b:
+        if not all(map(lambda x, y: _same(x, y, digits), a, b)):
             return False, f"first differing row:\n spark {a}\n sql   {b}"
     return True, "ok"

@@ -137,3 +137,43 @@ def test_any_number_of_cells_and_scorecards(spark):
     scores = {r["model_id"]: r["p"] for r in score_all(rows, cards).collect()}
     assert scores == pytest.approx({i: 1 / (1 + np.exp(-i / 1000)) for i in range(2001)})
     assert T.losses_by_split(rows, cards).count() == 2001
+
+
+def test_weights_of_every_cell(spark, train_arrays):
+    X, y, s = train_arrays
+    cells = {c.cell_id: c for c in T.read_cells(inputs.tuning_grid(spark, BASE))}
+    rows = M.model_weights(spark, BASE).collect()
+    assert sorted((r.cell_id, r.position) for r in rows) == [(c, j) for c in sorted(cells) for j in range(10)]
+    for r in rows:
+        assert r.feature == FEATURES[r.position] and r.scaled_weight == pytest.approx(r.weight * s[r.position])
+        if cells[r.cell_id].penalty == "l2":
+            assert r.scaled_weight == pytest.approx(newton_ridge(X, y, s, cells[r.cell_id].reg_param)[r.position], rel=1e-3, abs=1e-6)
+
+
+def test_backtest_knows_only_earlier_years(spark):
+    draw = np.random.default_rng(2)
+    X = draw.normal(1, 1, (1200, 10))
+    X[:, 3] = 0
+    years = draw.integers(2019, 2023, 1200)
+    y = (draw.random(1200) < 1 / (1 + np.exp(-X @ draw.normal(0, 1, 10)))).astype(float)
+    y[years == 2019] = 1.0  # no fit on 2019 alone
+
+    def run(labels):
+        rows = [(int(t), float(label), *map(float, x)) for t, label, x in zip(years, labels, X)]
+        schema = "year int, label double, " + ", ".join(f"{f} double" for f in FEATURES)
+        return {r.year: r for r in M.backtest_by_year(spark.createDataFrame(rows, schema)).collect()}
+
+    found = run(y)
+    assert sorted(found) == [2021, 2022]
+    for year, r in found.items():
+        train, test, used = years < year, years == year, [j for j in range(10) if j != 3]
+        s = X[train].std(axis=0, ddof=1)[used]
+        p = 1 / (1 + np.exp(-(X[test][:, used] / s) @ newton_ridge(X[train][:, used], y[train], s, 1e-3)))
+        own, rate = y[test], y[train].mean()
+        pairs = p[own == 1][:, None] - p[own == 0]
+        assert (r.n_train, r.n_test) == (train.sum(), test.sum())
+        assert r.log_loss == pytest.approx(-np.mean(own * np.log(p) + (1 - own) * np.log(1 - p)), rel=1e-4)
+        assert r.baseline_log_loss == pytest.approx(-np.mean(own * np.log(rate) + (1 - own) * np.log(1 - rate)))
+        assert r.area_under_roc == pytest.approx(np.mean((pairs > 0) + (pairs == 0) / 2), rel=1e-4)
+    changed = run(np.where(years == 2022, 1 - y, y))
+    assert changed[2021] == found[2021] and changed[2022] != found[2022]
