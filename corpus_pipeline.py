@@ -15,23 +15,26 @@ from lendwise.llm.near_texts import keep_first_copies
 from lendwise.llm.quality import fit_classifier, score_quality
 from lendwise.llm.secret_scan import mask_secrets
 from lendwise.llm.source_mix import mixed_documents
-from lendwise.llm.storage import settle
+from lendwise.llm.storage import bound_batches, settle
 from lendwise.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    bound_batches(spark)
     classifier = fit_classifier(docs, read_table(spark, base_dir, "labels"))
     return score_quality(docs, classifier, into="judged").where("judged.keep").drop("judged")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    bound_batches(spark)
     return keep_first_copies(docs, width=5, percent=80)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace secrets in the texts, and count their characters anew."""
+    bound_batches(spark)
     return mask_secrets(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
@@ -42,6 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
+    bound_batches(spark)
     return encode_texts(docs).select("doc_id", "source", "lang", "token_ids", F.size("token_ids").alias("n_tokens"))
 
 

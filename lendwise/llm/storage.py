@@ -1,8 +1,8 @@
-"""Tables written on the way, and the size check before a broadcast."""
+"""Tables written on the way, and bounds on what is broadcast or sent to Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.session import new_output_dir
@@ -10,6 +10,8 @@ from lendwise.session import new_output_dir
 #: A table of ids is broadcast up to this many rows (16 to 40 bytes each, so
 #: at most about 40 MB); beyond it the join shuffles both sides.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of texts that a task hands to Python at a time.
+BATCH_BYTES = 2 << 20
 
 
 def settle(df: DataFrame, job: str) -> DataFrame:
@@ -26,3 +28,12 @@ def settle(df: DataFrame, job: str) -> DataFrame:
 def small_side(df: DataFrame) -> DataFrame:
     """``df`` (a settled table of ids) marked for broadcast if it is small."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Cut the session's Arrow batches by their bytes.
+
+    By default they are cut by rows, and ten thousand long texts, with what is
+    made of them, take a large part of an executor's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
