@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.features import loan_label
 from lendwise.operators.events import first_deliveries
 from lendwise.operators.ordering import previous_in_order, running_in_order
+from lendwise.session import written
 from lendwise.spec import KEY
 
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
@@ -36,10 +37,11 @@ def known_turns(events: DataFrame) -> DataFrame:
     reported = first_deliveries(events).where("LoanStatus is not null").select(
         KEY, F.greatest("event_time", "ingest_time").alias("known_at"), F.struct("event_time", "event_id", "LoanStatus").alias("status")
     )
-    per_time = reported.groupBy(KEY, "known_at").agg(F.max("status").alias("status"))
+    # Written, like the tables below, as running totals read their input twice.
+    per_time = written(reported.groupBy(KEY, "known_at").agg(F.max("status").alias("status")), "borrowers")
     month = F.trunc("known_at", "month")
     latest = running_in_order(per_time, KEY, ["known_at"], {"latest": ("max", "status")}, month)
-    bad = latest.select(KEY, "known_at", (1 - loan_label("latest.LoanStatus")).cast("int").alias("bad"))
+    bad = written(latest.select(KEY, "known_at", (1 - loan_label("latest.LoanStatus")).cast("int").alias("bad")), "borrowers")
     changes = previous_in_order(bad, KEY, ["known_at"], ["bad"], month)
     return changes.select(KEY, "known_at", (F.col("bad") - F.coalesce("prev_bad", F.lit(0))).alias("turn")).where("turn <> 0")
 
@@ -52,7 +54,7 @@ def history_at_application(current: DataFrame, events: DataFrame) -> DataFrame:
     ``events`` is the status feed.  Both counts are null if the listing has no
     borrower or no readable time.
     """
-    listings = current.select(KEY, "MemberKey", listing_moment().alias("moment"))
+    listings = written(current.select(KEY, "MemberKey", listing_moment().alias("moment")), "borrowers")
     placed = F.col("MemberKey").isNotNull() & F.col("moment").isNotNull()
     dated = listings.where(placed)
     none = F.lit(None).cast("string")
@@ -67,7 +69,7 @@ def history_at_application(current: DataFrame, events: DataFrame) -> DataFrame:
     turns = dated.join(known_turns(events), KEY).select(
         "MemberKey", entry(F.greatest(known, moment), F.when(late, _REPORT).otherwise(_OPEN), none, 0, F.col("turn")).alias("e")
     )
-    steps = dated.select("MemberKey", F.explode(own).alias("e")).unionByName(turns).select("MemberKey", "e.*")
+    steps = written(dated.select("MemberKey", F.explode(own).alias("e")).unionByName(turns).select("MemberKey", "e.*"), "borrowers")
     counted = running_in_order(steps, "MemberKey", ["at", "kind"], {"n_prior": ("sum", "opened"), "n_prior_bad": ("sum", "turned")}, F.trunc("at", "month"))
     found = counted.where(F.col("kind") == _APPLY).select(KEY, "n_prior", "n_prior_bad")
     unplaced = listings.where(~placed).select(KEY, F.lit(None).cast("bigint").alias("n_prior"), F.lit(None).cast("bigint").alias("n_prior_bad"))
