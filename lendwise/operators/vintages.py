@@ -15,8 +15,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.functions.features import finite, parse_number
+from lendwise.functions.features import finite, loan_label, parse_number
 from lendwise.operators.events import first_deliveries, transitions
+from lendwise.operators.listings import keyed_data_rows
+from lendwise.session import written
 from lendwise.spec import KEY
 
 QUARTER = "LoanOriginationQuarter"
@@ -166,3 +168,60 @@ def survival_curve(events: DataFrame, current: DataFrame, end: str) -> DataFrame
     so_far = Window.partitionBy("credit_score").orderBy("day")
     survival = F.product(1 - F.col("n_losses") / F.col("n_at_risk")).over(so_far)
     return at_risk.select("credit_score", "day", "n_at_risk", "n_losses", survival.alias("survival"))
+
+
+def matured_labels(events: DataFrame, raw: DataFrame, current: DataFrame, window: int, end: str) -> DataFrame:
+    """Labels of the loans that are at least ``window`` days old at ``end``, by
+    what happened in those days.
+
+    A loan turns bad on the earliest date of a bad status, by the feed's first
+    deliveries or by the ClosedDate of any of its extract rows.  ``label`` is
+    0.0 if that lies within its window, else 1.0, and ``first_bad_date`` is then
+    null.  A later recovery changes nothing.  Younger loans, and those without a
+    readable origination date, are left out.
+    """
+    bad = F.col("LoanStatus").isNotNull() & (loan_label("LoanStatus") == 0.0)
+    reported = first_deliveries(events).where(bad).select(KEY, F.to_date("event_time").alias("day"))
+    closed = keyed_data_rows(raw).where(bad).select(KEY, _leading_date("ClosedDate").alias("day"))
+    first_bad = reported.unionByName(closed).groupBy(KEY).agg(F.min("day").alias("day"))
+    loans = current.select(KEY, _leading_date("LoanOriginationDate").alias("start_date"))
+    matured = loans.where(F.date_add("start_date", window) <= F.lit(end).cast("date"))
+    within = F.when(F.col("day") < F.date_add("start_date", window), F.col("day"))
+    return matured.join(first_bad, KEY, "left").select(
+        KEY, "start_date", F.when(within.isNull(), 1.0).otherwise(0.0).alias("label"), within.alias("first_bad_date")
+    )
+
+
+def month_ends(events: DataFrame, current: DataFrame) -> DataFrame:
+    """The loan book at every month end, per status.
+
+    A listing has the status of its latest event up to then, and none before its
+    first.  One row per month and status that a listing has, or had a month
+    before: n_listings, total_amount (current loan amounts, 0 where there is no
+    finite one), n_entered and n_left since the month before.
+
+    Listings are reduced to spells in one status, and these to one row per
+    status, first and last month, before they are laid out over the months.
+    """
+    month = F.trunc("event_time", "month").cast("date")
+    latest = F.max(F.struct("event_time", "event_id", "LoanStatus"))["LoanStatus"].alias("LoanStatus")
+    per_month = first_deliveries(events).where("LoanStatus is not null").groupBy(KEY, month.alias("month")).agg(latest)
+    per_month = written(per_month, "month-ends")
+    final = F.lit(per_month.agg(F.max("month")).first()[0]).cast("date")
+    in_time = Window.partitionBy(KEY).orderBy("month")
+    before = F.lag("LoanStatus").over(in_time)
+    starts = per_month.withColumn("changed", before.isNull() | (before != F.col("LoanStatus"))).where("changed")
+    spells = starts.select(KEY, "LoanStatus", F.col("month").alias("entered"), F.lead("month").over(in_time).alias("left"))
+    amount = parse_number("LoanOriginalAmount")
+    amounts = current.select(KEY, F.when(finite(amount), amount).alias("amount"))
+    alike = spells.join(amounts, KEY, "left").groupBy("LoanStatus", "entered", "left").agg(
+        F.count("*").alias("n"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
+    )
+    months = F.explode(F.sequence("entered", F.coalesce("left", final), F.expr("interval 1 month"))).alias("month")
+    gone = F.coalesce(F.col("month") == F.col("left"), F.lit(False))
+    return alike.select("*", months).groupBy("month", "LoanStatus").agg(
+        F.sum(F.when(gone, 0).otherwise(F.col("n"))).alias("n_listings"),
+        F.sum(F.when(gone, 0.0).otherwise(F.col("amount"))).alias("total_amount"),
+        F.sum(F.when(F.col("month") == F.col("entered"), F.col("n")).otherwise(0)).alias("n_entered"),
+        F.sum(F.when(gone, F.col("n")).otherwise(0)).alias("n_left"),
+    )

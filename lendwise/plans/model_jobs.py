@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.losses import sigmoid
 from lendwise.operators import ranking as R
 from lendwise.operators import training as T
+from lendwise.operators.binning import feature_bins
 from lendwise.operators.listings import current_state
 from lendwise.operators.validation import NON_FINITE, NOT_NUMERIC, MISSING_KEY, header_condition, tag_parse_outcome, drop_header_rows, valid_rows
 from lendwise.operators.split import assign_split
@@ -210,6 +211,12 @@ def feature_statistics(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
     )
 
 
+def feature_binning(spark: SparkSession, base_dir: str, max_bins: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The few ranges of each feature that separate good from bad training
+    loans best, with steadily rising or falling risk: a points scorecard's basis."""
+    return feature_bins(_train(spark, base_dir, seed), FEATURES, max_bins)
+
+
 def approx_feature_quantiles(
     spark: SparkSession, base_dir: str, levels: Sequence[float] = FEATURE_QUANTILE_LEVELS,
     accuracy: int = 10000, seed: int = DEFAULT_SEED,

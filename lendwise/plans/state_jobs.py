@@ -16,7 +16,7 @@ from lendwise.operators import events as E
 from lendwise.operators.borrowers import history_at_application
 from lendwise.operators.listings import current_columns, current_state, listing_versions, merge_states, version_changes
 from lendwise.operators.outcomes import with_outcomes
-from lendwise.operators.vintages import loss_curve, roll_rates_by_vintage, survival_curve
+from lendwise.operators.vintages import loss_curve, matured_labels, month_ends, roll_rates_by_vintage, survival_curve
 from lendwise.plans import inputs
 from lendwise.session import new_output_dir
 from lendwise.spec import FILE, KEY
@@ -157,3 +157,16 @@ def default_survival(spark: SparkSession, base_dir: str, end: str = "2026-06-30"
     origination without loss, as observed up to ``end``."""
     columns = ["LoanStatus", "ClosedDate", "CreditScoreRangeLower", "LoanOriginationDate"]
     return survival_curve(inputs.status_events(spark, base_dir), current_columns(inputs.extracts(spark, base_dir), columns), end)
+
+
+def matured_loan_labels(spark: SparkSession, base_dir: str, window: int = 365, end: str = "2026-06-30") -> DataFrame:
+    """Labels of loans old enough to be judged, by their first ``window`` days,
+    so that young loans don't pass as good in training."""
+    raw = inputs.extracts(spark, base_dir)
+    return matured_labels(inputs.status_events(spark, base_dir), raw, current_columns(raw, ["LoanOriginationDate"]), window, end)
+
+
+def month_end_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans and lent money per status at every month end, and how many loans
+    came and went since the month before."""
+    return month_ends(inputs.status_events(spark, base_dir), current_columns(inputs.extracts(spark, base_dir), ["LoanOriginalAmount"]))
