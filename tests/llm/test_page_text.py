@@ -1,10 +1,11 @@
+import time
 from itertools import product
 
 import numpy as np
 from plain import base_dir, table
 
 from lendwise.llm import jobs
-from lendwise.llm.page_text import extract_main_text, main_text, minimum_cut
+from lendwise.llm.page_text import extract_main_text, main_text, minimum_cut, text_blocks
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="page">
 <header><a href="/">Home</a></header><nav><ul><li><a href="/a">A</a></li></ul></nav>
@@ -45,6 +46,50 @@ def test_names_of_wrappers_do_not_hide_the_main_text():
         assert main_text(f"<body>{page}</body>") == "", page
 
 
+TEXT = "The main text of this page is long enough to be told from what stands around it by length alone."
+
+
+def test_forms_around_a_whole_page():
+    for inside in (
+        f"<nav><a href='/'>Home</a></nav><article><p>{TEXT}</p></article>",
+        f"<div class='header'>Menu</div><div class='content'><p>{TEXT} {TEXT}</p><p>{TEXT} {TEXT}</p></div>",
+    ):
+        assert main_text(f'<body><form id="page" method="post"><input type="hidden">{inside}</form></body>').count(TEXT) == inside.count(TEXT)
+    subscribe = "<form><p>Leave your address here and we will write to you each week about all that is new on this site.</p></form>"
+    assert main_text(f"<body><article><p>{TEXT}</p>{subscribe}<p>Last.</p></article></body>") == f"{TEXT} Last."
+
+
+def test_names_of_subjects_are_no_roles():
+    for part in (
+        f'<section id="related-work"><h2>Related work</h2><p>{TEXT}</p></section>',
+        f'<p id="social">{TEXT}</p>',
+        f'<h2 id="comments">Comments of the court</h2><p>{TEXT}</p>',
+        f'<div class="social-science"><p>{TEXT}</p></div>',
+        f'<p data-id="menu">{TEXT}</p>',
+    ):
+        assert TEXT in main_text(f"<body><article><p>First.</p>{part}</article></body>"), part
+    for part in ("related-posts", "social-links", "comments", "share-buttons", "site-footer"):
+        page = f'<body><main class="content"><article class="post entry"><div class="story"><p>{TEXT}</p><div class="{part}"><p>Other {TEXT}</p></div></div></article></main></body>'
+        assert main_text(page) == TEXT, part
+
+
+def test_elements_without_end_tags():
+    for part in ("<datalist id=x><option value=1>One<option value=2>Two</datalist>", "<select><option>One<option>Two</select>", "<div><object data=x></div>", "<div><svg></div>"):
+        assert main_text(f"<article><p>Before.</p>{part}<p>After.</p></article>") == "Before. After.", part
+    assert main_text("<article><p>Before.</p><p class=\"a>b\" title='it\"s'>After.</p><a href=x\">link</a></article>") == "Before. After. link"
+
+
+def test_malformed_pages_take_linear_time():
+    size = 1_000_000
+    for piece in ('<a href="', "<a x='>' ", "<div></span>", "<b>x", "<!", "</", "<svg>", "<a ", '<a x=">" ', "<script", "<p>a</div>"):
+        start = time.process_time()
+        text_blocks(piece * (size // len(piece)))
+        assert time.process_time() - start < 15, piece
+    start = time.process_time()
+    text_blocks("<div>" * 100_000 + "</span></i>" * 50_000)
+    assert time.process_time() - start < 15
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "plain words only, without any tag at all, which are long enough to count", "<article><p>open", "</p></div>", "<p>" * 5000 + "deep", "&#0;&bogus;&#x110000;"]
     rows = extract_main_text(spark.createDataFrame([(i, p, "x") for i, p in enumerate(pages)], "page_id int, html string, text string")).orderBy("page_id").collect()
