@@ -20,10 +20,12 @@ from lendwise.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null or blank text goes unless most of its source's are good."""
     bound_batches(spark)
     classifier = fit_classifier(docs, read_table(spark, base_dir, "labels"))
-    return score_quality(docs, classifier, into="judged").where("judged.keep").drop("judged")
+    return score_quality(docs, classifier, "source", "lang", into="judged").where("judged.keep").drop("judged")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -152,10 +152,12 @@ def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's quality by its text and by what its site is like."""
+    """Every document's quality by its text and by what its site is like.
+
+    Documents have no address, so a source's language stands in for its path."""
     docs = read_table(spark, base_dir, "documents")
     classifier = fit_classifier(docs, read_table(spark, base_dir, "labels"))
-    return score_quality(docs, classifier).select("doc_id", "source", "lang", "quality.*")
+    return score_quality(docs, classifier, "source", "lang").select("doc_id", "source", "lang", "quality.*")
 
 
 def chat_repair_digests(turns: DataFrame, chats: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Document quality: a text classifier combined with what its site is like.
 
-The classifier's evidence on each document is pooled by host and by path.  A
+The classifier compares a text's words, word pairs and word shapes with those of
+labelled texts.  Its evidence on each document is pooled by host and by path.  A
 host's good share shrinks toward the corpus's, a path's toward its host's, the
 more so the fewer documents they have and the less such groups differ
 (empirical Bayes).  A document's odds are the classifier's, moved by how much
@@ -9,6 +10,7 @@ its path's share departs from the corpus's.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,93 +18,152 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.shingles import text_slices, word_hashes
+from lendwise.llm.shingles import mix, text_slices, word_hashes
 from lendwise.llm.storage import settle, small_side
 from lendwise.operators.joins import join_on_groups
 
 #: Labelled documents that the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
-FEATURES = 12
-
-_CAPITAL = np.zeros(256)
-_CAPITAL[65:91] = 1
-_DIGIT = np.zeros(256)
-_DIGIT[48:58] = 1
-_STOP = np.zeros(256)
-_STOP[[ord(c) for c in ".,;:?"]] = 1
-_SYMBOL = np.zeros(256)
-_SYMBOL[[ord(c) for c in "!#$%&*+/<=>@\\^_`|~{}[]()"]] = 1
-_BAR = np.zeros(256)
-_BAR[ord("|")] = 1
+#: What a text is compared by: its words, pairs of neighbours, and word shapes.
+KINDS = 3
+#: Hash buckets of each kind.
+BUCKETS = 1 << 15
+#: Share of a class's texts that is added to every bucket, so that rare ones say little.
+SMOOTHING = 1e-4
+FEATURES = KINDS + 3
+#: Features that hardly vary among the labelled texts are not stretched beyond this.
+LEAST_SCALE = 0.05
+
+# Capitals, other letters and digits each look alike in a word's shape; white
+# space and the ASCII symbols stand for themselves.
+_SHAPE = np.arange(256, dtype=np.uint8)
+_SHAPE[65:91] = 1
+_SHAPE[97:123] = 2
+_SHAPE[128:] = 2
+_SHAPE[48:58] = 3
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Logistic regression on text statistics; weights include the intercept."""
+    """Logistic regression on :func:`text_features`; weights include the intercept."""
 
+    evidence: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
+    def log_odds(self, texts: pa.Array) -> np.ndarray:
+        features, known = text_features(texts, self.evidence)
         scaled = np.clip((features - self.centre) / self.scale, -8, 8)
         odds = np.clip(scaled @ self.weights[1:] + self.weights[0], -12, 12)
-        return np.where(features.any(axis=1), odds, 0.0)  # a blank text says nothing
+        return np.where(known, odds, 0.0)  # a blank text says nothing
+
+
+def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, a bucket per kind and word, and how many words each text has."""
+    words, counts = word_hashes(data, offsets)
+    shapes = _SHAPE[data]
+    fresh = np.append(True, shapes[1:] != shapes[:-1])[: len(data)]
+    fresh[offsets[:-1][offsets[:-1] < len(data)]] = True
+    shape_words, _ = word_hashes(shapes[fresh], np.concatenate([[0], np.cumsum(fresh)])[offsets])
+    before = np.roll(words, 1)
+    before[(np.cumsum(counts) - counts)[counts > 0]] = 0  # a text's first word has none before it
+    kinds = np.stack([words, mix(words + mix(before)), shape_words])
+    return words, (kinds % np.uint64(BUCKETS)).astype(np.int64), counts
+
 
+def text_features(texts: pa.Array, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of ``FEATURES`` numbers per text, and which texts have words.
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of ``FEATURES`` numbers per text; null counts as empty."""
-    out = np.zeros((len(texts), FEATURES))
+    They are the mean evidence of its words, pairs and shapes, and how much it
+    repeats itself.  None grows with a text's length, so a small part of a text
+    that looks unlike the rest says little.  Null counts as empty.
+    """
+    out, known = np.zeros((len(texts), FEATURES)), np.zeros(len(texts), bool)
     for first, data, offsets in text_slices(texts):
-        words, counts = word_hashes(data, offsets)
-        word_ends = np.cumsum(counts)
-        sums = [np.concatenate([[0], np.cumsum(table[data])]) for table in (_CAPITAL, _DIGIT, _STOP, _SYMBOL, _BAR)]
-        repeated = np.concatenate([[0], np.cumsum(np.append(words[1:] == words[:-1], False))]) if len(words) else np.zeros(1)
-        for i, (count, end) in enumerate(zip(counts.tolist(), word_ends.tolist(), strict=True)):
-            a, b = offsets[i], offsets[i + 1]
+        words, buckets, counts = _buckets(data, offsets)
+        sums = np.concatenate([np.zeros((KINDS, 1)), np.cumsum(np.take_along_axis(evidence, buckets, axis=1), axis=1)], axis=1)
+        end = 0
+        for i, count in enumerate(counts.tolist()):
             if count == 0:
                 continue
-            size, own = b - a, np.sort(words[end - count : end])
-            edges = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]]))
-            runs = np.diff(edges)
-            shares = [(s[b] - s[a]) / size for s in sums]
-            out[first + i] = [
-                *shares, np.log(count), size / count, len(runs) / count, runs.max() / count,
-                (repeated[end - 1] - repeated[end - count]) / count, len(runs) / count**0.8, shares[3] * size / count,
-            ]
-    return out
+            own = words[end : end + count]
+            runs = np.unique(own, return_counts=True)[1]
+            repeated = np.count_nonzero(own[1:] == own[:-1]) / count
+            means = (sums[:, end + count] - sums[:, end]) / count
+            out[first + i] = [*means, len(runs) / count**0.8, runs.max() / count, repeated]
+            known[first + i] = True
+            end += count
+    return out, known
+
+
+def _class_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much of the texts (label, text) of a task lies in each bucket, every
+    text counting as one, by label and kind."""
+    shares = np.zeros((2, KINDS, BUCKETS))
+    for batch in batches:
+        labels = batch.column(0).to_pylist()
+        for first, data, offsets in text_slices(batch.column(1)):
+            _, buckets, counts = _buckets(data, offsets)
+            end = 0
+            for i, count in enumerate(counts.tolist()):
+                for kind in range(KINDS if count else 0):
+                    np.add.at(shares[labels[first + i], kind], buckets[kind, end : end + count], 1 / count)
+                end += count
+    place = np.flatnonzero(shares)
+    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(shares.ravel()[place])], names=["place", "share"])
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id", label_col: str = "quality") -> Classifier:
     """Fit on at most ``TRAINING_ROWS`` labelled documents, by hash of their id.
 
-    Labels other than 0 and 1 are left out.  Without labels of both kinds the
-    classifier finds every document as likely good as not.
+    Half of them give the evidence of each bucket, the other half the weights.
+    Labels other than 0 and 1 are left out.  Without labels of both kinds in both
+    halves the classifier finds every document as likely good as not.
     """
-    chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("label"))
+    chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS).select(F.col(id_col).alias("labelled"), "label")
-    statistics = F.arrow_udf(lambda texts: pa.array(list(text_statistics(texts)), pa.list_(pa.float64())), "array<double>")
-    joined = docs.select(id_col, text_col).join(F.broadcast(chosen), F.col(id_col) == F.col("labelled"))
-    rows = joined.select("labelled", "label", statistics(F.col(text_col)).alias("x")).collect()
+    joined = docs.select(id_col, F.col(text_col).alias("body")).join(F.broadcast(chosen), F.col(id_col) == F.col("labelled"))
+    half = F.pmod(F.xxhash64("labelled", F.lit("half")), F.lit(2)).alias("half")
+    texts = settle(joined.select("labelled", "label", "body", half), "quality")
+    counts = {(row["half"], row["label"]): row["count"] for row in texts.groupBy("half", "label").count().collect()}
+    evidence = np.zeros((KINDS, BUCKETS))
+    if len(counts) < 4:
+        return Classifier(evidence, np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1))
+    in_tasks = texts.where("half = 0").select("label", "body").mapInArrow(_class_shares, "place bigint, share double")
+    summed = in_tasks.groupBy("place").agg(F.sum("share").alias("share")).toArrow()
+    shares = np.zeros(2 * KINDS * BUCKETS)
+    shares[summed["place"].to_numpy()] = summed["share"].to_numpy()
+    bad, good = (own / counts[0, label] + SMOOTHING for label, own in enumerate(shares.reshape(2, KINDS, BUCKETS)))
+    evidence = np.log(good / bad).round(6)  # sums may differ in their last digits between runs
+    features = F.arrow_udf(lambda texts: pa.array(list(text_features(texts, evidence)[0]), pa.list_(pa.float64())), "array<double>")
+    rows = texts.where("half = 1").select("labelled", "label", features(F.col("body")).alias("x")).collect()
     rows.sort(key=lambda row: (row["labelled"], row["x"]))
-    if len({row["label"] for row in rows}) < 2:
-        return Classifier(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1))
     x, y = np.array([row["x"] for row in rows]), np.array([row["label"] for row in rows], float)
-    centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
+    return Classifier(evidence, *_fitted(x, y))
+
+
+def _fitted(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centre, scale and weights of a ridge-penalised logistic regression."""
+    centre, scale = x.mean(axis=0), np.maximum(x.std(axis=0), LEAST_SCALE)
     inputs = np.column_stack([np.ones(len(x)), np.clip((x - centre) / scale, -8, 8)])
-    weights, ridge = np.zeros(FEATURES + 1), np.diag([0.0] + [1e-3 * len(x) ** 0.5] * FEATURES)
+    weights, ridge = np.zeros(FEATURES + 1), np.diag([0.0] + [1.0] * FEATURES)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + ridge + 1e-9 * np.eye(FEATURES + 1), inputs.T @ (y - p) - ridge @ weights)
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return Classifier(centre, scale, weights)
+    return centre, scale, weights
 
 
-def score_quality(docs: DataFrame, classifier: Classifier, host_col: str = "source", path_col: str = "lang", text_col: str = "text", into: str = "quality") -> DataFrame:
+def score_quality(docs: DataFrame, classifier: Classifier, host_col: str, path_col: str, text_col: str = "text", into: str = "quality") -> DataFrame:
     """``docs`` with a struct of good shares and probabilities as ``into``.
 
+    ``host_col`` names where a document is from, and ``path_col`` a part of that
+    place: the first folder of its address, say, or where documents have none,
+    another column that divides a host, such as the language.
+
     Fields: ``document`` (the classifier's probability), ``host`` and ``path``
     (the groups' shrunken shares of good documents), ``probability`` (all
     combined) and ``keep`` (it is at least a half, or there is nothing to
@@ -113,7 +174,7 @@ def score_quality(docs: DataFrame, classifier: Classifier, host_col: str = "sour
 
     @F.arrow_udf("double")
     def log_odds(texts: pa.Array) -> pa.Array:
-        return pa.array(classifier.log_odds(text_statistics(texts)))
+        return pa.array(classifier.log_odds(texts))
 
     def chance(odds):
         return 1 / (1 + F.exp(-odds))
@@ -130,12 +191,15 @@ def score_quality(docs: DataFrame, classifier: Classifier, host_col: str = "sour
     known = small_side(paths)
     shift = F.log(known["path_share"] / (1 - known["path_share"])) - float(np.log(share / (1 - share)))
     kept = [docs[c] for c in docs.columns if c != into]
+    own_odds = "_odds"
+    while own_odds in docs.columns:
+        own_odds += "_"
     # Spark repeats a deterministic function in a filter on what follows from it.
-    scored = docs.withColumn("__odds", log_odds.asNondeterministic()(F.col(text_col)))
+    scored = docs.withColumn(own_odds, log_odds.asNondeterministic()(F.col(text_col)))
     joined = scored.join(known, scored[host_col].eqNullSafe(known["site_host"]) & scored[path_col].eqNullSafe(known["site_path"]))
-    probability = chance(F.col("__odds") + shift)
+    probability = chance(F.col(own_odds) + shift)
     struct = F.struct(
-        chance(F.col("__odds")).alias("document"), known["host_share"].alias("host"), known["path_share"].alias("path"),
+        chance(F.col(own_odds)).alias("document"), known["host_share"].alias("host"), known["path_share"].alias("path"),
         probability.alias("probability"), (probability >= 0.5).alias("keep"),
     )
     return joined.select(*kept, struct.alias(into))
