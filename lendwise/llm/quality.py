@@ -31,6 +31,8 @@ BUCKETS = 1 << 15
 #: Share of a class's texts that is added to every bucket, so that rare ones say little.
 SMOOTHING = 1e-4
 FEATURES = KINDS + 3
+#: A text of so many words is trusted half as far as a long one.
+FEW_WORDS = 4
 #: Features that hardly vary among the labelled texts are not stretched beyond this.
 LEAST_SCALE = 0.05
 
@@ -53,10 +55,13 @@ class Classifier:
     weights: np.ndarray
 
     def log_odds(self, texts: pa.Array) -> np.ndarray:
-        features, known = text_features(texts, self.evidence)
-        scaled = np.clip((features - self.centre) / self.scale, -8, 8)
-        odds = np.clip(scaled @ self.weights[1:] + self.weights[0], -12, 12)
-        return np.where(known, odds, 0.0)  # a blank text says nothing
+        features, trust = text_features(texts, self.evidence)
+        odds = np.clip(_scaled(features, trust, self.centre, self.scale) @ self.weights[1:] + self.weights[0], -12, 12)
+        return np.where(trust > 0, odds, 0.0)  # a blank text says nothing
+
+
+def _scaled(features: np.ndarray, trust: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.clip((features - centre) / scale, -8, 8) * trust[:, None]
 
 
 def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,13 +78,14 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def text_features(texts: pa.Array, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of ``FEATURES`` numbers per text, and which texts have words.
+    """A row of ``FEATURES`` numbers per text, and how far to trust it: from 0 for
+    a text without words to nearly 1 for one of many.
 
     They are the mean evidence of its words, pairs and shapes, and how much it
     repeats itself.  None grows with a text's length, so a small part of a text
     that looks unlike the rest says little.  Null counts as empty.
     """
-    out, known = np.zeros((len(texts), FEATURES)), np.zeros(len(texts), bool)
+    out, trust = np.zeros((len(texts), FEATURES)), np.zeros(len(texts))
     for first, data, offsets in text_slices(texts):
         words, buckets, counts = _buckets(data, offsets)
         sums = np.concatenate([np.zeros((KINDS, 1)), np.cumsum(np.take_along_axis(evidence, buckets, axis=1), axis=1)], axis=1)
@@ -91,10 +97,11 @@ def text_features(texts: pa.Array, evidence: np.ndarray) -> tuple[np.ndarray, np
             runs = np.unique(own, return_counts=True)[1]
             repeated = np.count_nonzero(own[1:] == own[:-1]) / count
             means = (sums[:, end + count] - sums[:, end]) / count
-            out[first + i] = [*means, len(runs) / count**0.8, runs.max() / count, repeated]
-            known[first + i] = True
+            variety = np.log(len(runs)) / np.log(count) if count > 1 else 1.0
+            out[first + i] = [*means, variety, (runs.max() - 1) / count, repeated]
+            trust[first + i] = count / (count + FEW_WORDS)
             end += count
-    return out, known
+    return out, trust
 
 
 def _class_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,17 +143,17 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
     shares[summed["place"].to_numpy()] = summed["share"].to_numpy()
     bad, good = (own / counts[0, label] + SMOOTHING for label, own in enumerate(shares.reshape(2, KINDS, BUCKETS)))
     evidence = np.log(good / bad).round(6)  # sums may differ in their last digits between runs
-    features = F.arrow_udf(lambda texts: pa.array(list(text_features(texts, evidence)[0]), pa.list_(pa.float64())), "array<double>")
+    features = F.arrow_udf(lambda texts: pa.array(list(np.column_stack(text_features(texts, evidence))), pa.list_(pa.float64())), "array<double>")
     rows = texts.where("half = 1").select("labelled", "label", features(F.col("body")).alias("x")).collect()
     rows.sort(key=lambda row: (row["labelled"], row["x"]))
     x, y = np.array([row["x"] for row in rows]), np.array([row["label"] for row in rows], float)
-    return Classifier(evidence, *_fitted(x, y))
+    return Classifier(evidence, *_fitted(x[:, :-1], x[:, -1], y))
 
 
-def _fitted(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fitted(x: np.ndarray, trust: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centre, scale and weights of a ridge-penalised logistic regression."""
     centre, scale = x.mean(axis=0), np.maximum(x.std(axis=0), LEAST_SCALE)
-    inputs = np.column_stack([np.ones(len(x)), np.clip((x - centre) / scale, -8, 8)])
+    inputs = np.column_stack([np.ones(len(x)), _scaled(x, trust, centre, scale)])
     weights, ridge = np.zeros(FEATURES + 1), np.diag([0.0] + [1.0] * FEATURES)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
