@@ -97,8 +97,13 @@ def secret_spans(text: str, cutoffs: dict[tuple[str, int], float]) -> list[Span]
     known = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     known += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     known += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    ahead = sorted((a, b) for _, a, b in known)
+    place = reached = 0  # spans that begin before a string's end, and where the last of them ends
     for start, end, group, p in _tested(text):
-        if p >= cutoffs.get(group, 2.0) and not any(start < b and a < end for _, a, b in known if _ != "random"):
+        while place < len(ahead) and ahead[place][0] < end:
+            reached = max(reached, ahead[place][1])
+            place += 1
+        if p >= cutoffs.get(group, 2.0) and reached <= start:
             known.append(("random", start, end))
     return sorted(known, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -2,12 +2,13 @@ import hashlib
 import random
 import re
 import string
+import time
 
 import pytest
 from plain import base_dir, table
 
 from lendwise.llm import jobs
-from lendwise.llm.secret_scan import find_secrets, mask_secrets
+from lendwise.llm.secret_scan import _tested, find_secrets, mask_secrets, secret_spans
 
 FORMS = {
     "assign": (re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), lambda m: len(m[2]) >= 6),
@@ -71,3 +72,17 @@ def test_masking(spark):
     docs = spark.createDataFrame([(1, "a token=abcdef0 b", 5), (2, None, 6), (3, "plain", 7)], "doc_id long, text string, secrets int")
     assert [tuple(r) for r in mask_secrets(docs).orderBy("doc_id").collect()] == [(1, "a [assign] b", 5), (2, None, 6), (3, "plain", 7)]
     assert mask_secrets(docs.limit(0)).collect() == []
+
+
+def test_random_strings_among_very_many_others():
+    """Made-up strings: every second one stands in an assignment, which claims it."""
+    draw = random.Random(6)
+    values = ["".join(draw.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=32)) for _ in range(20_000)]
+    text = " ".join(f"token={v}" if i % 2 else v for i, v in enumerate(values))
+    groups = {group for _, _, group, _ in _tested(text)}
+    start = time.process_time()
+    spans = secret_spans(text, dict.fromkeys(groups, 0.0))
+    assert time.process_time() - start < 20
+    taken = [text[a:b] for kind, a, b in spans if kind == "random"]
+    assert sum(kind == "assign" for kind, _, _ in spans) == 10_000
+    assert len(taken) > 9_900 and set(taken) <= set(values[::2])
