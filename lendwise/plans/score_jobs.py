@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from lendwise.functions.features import finite, loan_label, parse_number
 from lendwise.functions.losses import clipped_log_loss
 from lendwise.operators import ranking as R
+from lendwise.operators.gaps import fill_gaps, incomplete_only, typical_values
 from lendwise.operators.isotonic import rising_map
 from lendwise.operators.listings import current_columns
 from lendwise.operators.scoring import load_scorecards, one_per_file, score_all, score_reasons
 from lendwise.plans import inputs
 from lendwise.session import new_output_dir, written
-from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
+from lendwise.spec import DEFAULT_SEED, DEFAULT_SPEC, FEATURES, FILE, KEY
 
 SCORE_QUANTILE_LEVELS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 
@@ -35,6 +36,20 @@ def batch_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(out_dir)
 
 
+def score_incomplete_loans(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Score the (listing, file) pairs that have no valid record, with the median
+    of the training split in place of each missing or unreadable input.
+
+    ``filled`` names the replaced features.  With :func:`batch_scoring`, every
+    listing in every file has one score per scorecard.
+    """
+    cards = load_scorecards(inputs.scorecard_weights(spark, base_dir))
+    train = inputs.valid_split(spark, base_dir, seed).where("split = 'train'")
+    typical = typical_values(train, [feature for feature, _ in DEFAULT_SPEC.check_order])
+    rows = incomplete_only(fill_gaps(inputs.tagged(spark, base_dir), typical))
+    return score_all(rows, cards, keep=[KEY, FILE, "filled"]).select(KEY, FILE, "model_id", "p", "filled")
+
+
 def score_reason_codes(spark: SparkSession, base_dir: str, k: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """Why each loan's score is low: up to ``k`` features that lower it most
     against the average loan of the training split."""

@@ -183,3 +183,23 @@ s AS (SELECT model_a, model_b, avg(placed) FILTER (WHERE label = 1) AS estimate,
       FROM v GROUP BY ALL)
 SELECT n.model_a, n.model_b, n_good, n_bad, estimate, std_error, estimate - 1.959964 * std_error AS low, estimate + 1.959964 * std_error AS high
 FROM n LEFT JOIN s ON n.model_a = s.model_a AND n.model_b IS NOT DISTINCT FROM s.model_b"""
+
+# The listings that have no valid row in a file, with the training medians in
+# place of what is missing.
+_INPUTS = [f for f in _FEATURES if not f.startswith("is_") and f != "income_to_amount"]
+_LACKS = {f: f"(NOT coalesce(isfinite({f}), false){' OR loan_amount = 0' if f == 'loan_amount' else ''})" for f in _INPUTS}
+_RATIO = "coalesce(isfinite(ratio), false)"
+SCORE_INCOMPLETE_LOANS_SQL = WITH_TAGGED + f""", {_CARDS},
+typical AS (SELECT {", ".join(f"quantile_disc({f}, 0.5) AS m_{f}" for f in [*_INPUTS, "income_to_amount"])} FROM split WHERE split = 'train'),
+patched AS (SELECT ListingKey, source_file, is_homeowner, is_employed, m_income_to_amount,
+    {", ".join(f"CASE WHEN {lacks} THEN m_{f} ELSE {f} END AS n_{f}, CASE WHEN {lacks} THEN '{f}' END AS g_{f}" for f, lacks in _LACKS.items())}
+  FROM tagged t, typical WHERE reject_reason IN ('not_numeric', 'non_finite')
+    AND NOT EXISTS (SELECT 1 FROM valid v WHERE v.ListingKey = t.ListingKey AND v.source_file = t.source_file)),
+divided AS (SELECT *, CASE WHEN n_loan_amount <> 0 THEN n_monthly_income / n_loan_amount END AS ratio FROM patched),
+gaps AS (SELECT ListingKey, source_file, is_homeowner, is_employed, {", ".join(f"n_{f} AS {f}" for f in _INPUTS)},
+    CASE WHEN {_RATIO} THEN ratio ELSE m_income_to_amount END AS income_to_amount,
+    list_filter([{", ".join(f"CASE WHEN NOT {_RATIO} THEN '{f}' END" if f == "income_to_amount" else f"g_{f}" for f in _FEATURES if not f.startswith("is_"))}], lambda x: x IS NOT NULL) AS filled
+  FROM divided),
+best AS (SELECT * FROM gaps QUALIFY row_number() OVER (PARTITION BY ListingKey, source_file
+    ORDER BY len(filled), {", ".join(f"{f} DESC" for f in _FEATURES)}, filled DESC) = 1)
+SELECT ListingKey, source_file, model_id, 1 / (1 + exp(-({_MARGIN}))) AS p, filled FROM best CROSS JOIN cards"""
