@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.functions.losses import sigmoid
+from lendwise.functions.losses import clipped_log_loss, sigmoid
 from lendwise.operators import ranking as R
 from lendwise.operators import training as T
 from lendwise.operators.binning import feature_bins
 from lendwise.operators.listings import current_state
 from lendwise.operators.validation import NON_FINITE, NOT_NUMERIC, MISSING_KEY, header_condition, tag_parse_outcome, drop_header_rows, valid_rows
 from lendwise.operators.split import assign_split
+from lendwise.operators.trees import fit_trees, score_with_trees
 from lendwise.plans import inputs
 from lendwise.session import new_output_dir, written
 from lendwise.spec import DEFAULT_SEED, FEATURES, FILE, KEY
@@ -174,6 +175,30 @@ def score_test_split(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEE
     return _test_scores(g, g.winner())
 
 
+def nonlinear_challenger(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every test row scored by the selected linear model and by boosted trees.
+
+    Writes the scores and, beside them as ``test_metrics``, the log loss and the
+    area under the precision-recall curve of both models.
+    """
+    out_dir = out_dir or new_output_dir(spark, "nonlinear_challenger")
+    g = run_grid(spark, base_dir, roles=("candidate",), seed=seed, splits=("validation",))
+    test = g.rows.where("split = 'test'").withColumn("linear_p", T.score_with(g.winner().weights))
+    scores = score_with_trees(test, fit_trees(g.rows, seed=seed), "challenger_p")
+    scores.select(KEY, FILE, "label", "linear_p", "challenger_p").write.parquet(f"{out_dir}/scores")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    compare_scores(scores, ["linear_p", "challenger_p"]).coalesce(1).write.parquet(f"{out_dir}/test_metrics")
+    return scores
+
+
+def compare_scores(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """(model, log_loss, area_under_pr) of each column of scores, against ``label``."""
+    each = F.inline(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("p")) for m in models]))
+    rows = scores.select("label", each)
+    losses = rows.groupBy("model").agg(F.avg(clipped_log_loss("p", "label")).alias("log_loss"))
+    return losses.join(R.area_under_pr(R.threshold_counts(R.usable(rows), ["model"]), ["model"]), "model", "left")
+
+
 # --- profiles of the training split ---------------------------------------
 
 def employment_log_odds(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
