@@ -10,23 +10,42 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.models import Model
 
-from lendwise.llm.byte_bpe import int_lists
 from lendwise.llm.text_pieces import piece_starts
 
-#: Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
-_APART = b""
+#: Memory for words met before, after which a worker starts afresh, and what an
+#: entry takes besides its bytes.
+CACHE_BYTES, ENTRY_BYTES = 256 << 20, 130
+#: Bytes of texts encoded at a time, or one text if it is longer.
+TEXT_BYTES = 8 << 20
+#: Texts whose white space must be marked: it stands at their ends or in runs.
+_TO_MARK = r"\x10|\A[\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}]\z|[\s\v\x{85}\p{Z}]{2}"
+_WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_RUNS = re.compile(rf"\A{_WHITE}+|{_WHITE}{{2,}}|{_WHITE}\Z")
+_ESCAPES = str.maketrans({" ": "\x10s", "\n": "\x10n"})
+
+
+def _marked(text: str) -> str:
+    """Put each run of white space into the word after it, where neither a space
+    nor a line feed splits it."""
+    return _RUNS.sub(lambda run: " \x10r" + run[0].translate(_ESCAPES), text.replace("\x10", "\x10e"))
+
+
+def _unmarked(word: bytes) -> str:
+    """A word with the white space before it, as it stood in the text."""
+    spaced = word if word[:1] == b"\n" else b" " + word
+    return spaced.decode().replace(" \x10r", "").replace("\x10s", " ").replace("\x10n", "\n").replace("\x10e", "\x10")
 
 
 def _byte_letters() -> np.ndarray:
@@ -49,73 +68,76 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class PieceIds(dict):
-    """Token ids by piece, as the tokenizer's model gives them."""
-
-    def __init__(self, model: Model):
-        super().__init__()
-        self.model = model
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[piece] = packed = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece)])
-        return packed
-
-
 class WordIds(dict):
     """Token ids by word, so that a word met before costs one lookup.
 
-    For byte-level BPE, a single space or line feed between two solid
-    characters always starts a new piece, so what lies between can be encoded
-    apart.  A key is a word that follows a space, or a line feed and the word
-    after it; its value is empty where white space is not of that kind.
+    For byte-level BPE, white space after a solid character always starts a new
+    piece, so a word can be encoded apart, with the white space before it.  A
+    key is a word that follows a single space, or a line feed and the word
+    after it; other white space is marked in it.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.pieces = tokenizer, PieceIds(tokenizer.model)
-        (self.line_feed,) = tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as the tokenizer gives them for the whole."""
-        split = [("\n" + text).replace("\n", " \n")[1:].split(" ") for text in texts]
-        found = [list(map(self.get, words)) for words in split]
-        unknown = [i for i, ids in enumerate(found) if None in ids]
-        missing = list({word for i in unknown for word, ids in zip(split[i], found[i], strict=True) if ids is None})
-        if len(self) + len(missing) > CACHED_WORDS:
-            self.clear()
-            missing = list({word for i in unknown for word in split[i]})
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.held = 0  # bytes
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, as the tokenizer gives them for the whole, and ``end_id``."""
+        to_mark = pc.match_substring_regex(texts, _TO_MARK)
+        if pc.any(to_mark).as_py():
+            texts = pc.replace_with_mask(texts, to_mark, pa.array(map(_marked, texts.filter(to_mark).to_pylist()), texts.type))
+        # Each distinct word is looked up once, and its ids put in its places.
+        split = pc.split_pattern(pc.binary_join_element_wise("\n", pc.replace_substring(texts, "\n", " \n"), ""), " ")
+        coded = split.flatten().dictionary_encode()
+        distinct = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary.cast(pa.binary()))
+        ids = self._look_up(pc.binary_join(distinct, b" ")[0].as_py().split(b" "))
+        offsets = (np.cumsum([0, *map(len, ids)]) // 4).astype(np.int32)
+        placed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4"))).take(coded.indices)
+        bounds = placed.offsets.to_numpy()[split.offsets.to_numpy()]
+        # The line feed put before each text makes room for the end of the one before it.
+        values = np.append(placed.values.to_numpy()[1:], np.int32(end_id))
+        values[bounds[1:] - 1] = end_id
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self.get, words))
+        missing = []
+        for i, ids in enumerate(found):
+            if ids is None and (b"\x10" in words[i] or words[i] == b"\n"):
+                own = self.tokenizer.encode(_unmarked(words[i]), add_special_tokens=False).ids
+                found[i] = np.array(own, "<u4").tobytes()
+                self._keep([words[i]], [found[i]])
+            elif ids is None:
+                missing.append(i)
         for start in range(0, len(missing), 4096):
-            self._learn(missing[start : start + 4096])
-        for i in unknown:
-            found[i] = list(map(self.__getitem__, split[i]))
-        made = []
-        for text, ids in zip(texts, found, strict=True):
-            if _APART in ids:
-                made.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4"))
-            else:
-                made.append(np.frombuffer(b"".join(ids), "<u4")[1:])  # without the line feed put before
-        return made
-
-    def _learn(self, words: list[str]) -> None:
-        """Split words together, each after a line feed that tells them apart, and
-        look up their pieces."""
-        solid = []
-        for word in words:
-            bare = word[1:] if word[:1] == "\n" else word
-            if bare and not bare[0].isspace() and not bare[-1].isspace():
-                solid.append(word)
-            else:
-                self[word] = _APART
-        text = "".join([word if word[0] == "\n" else "\n " + word for word in solid])
-        letters = _BYTE_LETTERS[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-16-le")
-        pieces = [letters[start:end] for start, end in pairwise(piece_starts(text).tolist())]
-        packed = b"".join(map(self.pieces.__getitem__, pieces))
-        ids = np.frombuffer(packed, "<u4")
-        bounds = (4 * np.append(np.flatnonzero(ids == self.line_feed), len(ids))).tolist()
-        for word, start, end in zip(solid, bounds[:-1], bounds[1:], strict=True):
-            self[word] = packed[start if word[0] == "\n" else start + 4 : end]
+            places = missing[start : start + 4096]
+            new = [words[i] for i in places]
+            learned = self._learn(new)
+            for i, ids in zip(places, learned, strict=True):
+                found[i] = ids
+            self._keep(new, learned)
+        return found
+
+    def _keep(self, words: list[bytes], ids: list[bytes]) -> None:
+        if self.held > CACHE_BYTES:
+            self.clear()
+            self.held = 0
+        self.update(zip(words, ids, strict=True))
+        self.held += sum(map(len, words)) + sum(map(len, ids)) + ENTRY_BYTES * len(words)
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Split words together, each after its space or line feed, and encode
+        every distinct piece by the tokenizer's model."""
+        spaced = [word if word[:1] == b"\n" else b" " + word for word in words]
+        data = b"".join(spaced)
+        letters = _BYTE_LETTERS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+        starts = piece_starts(data.decode())
+        pieces = [letters[start:end] for start, end in pairwise(starts.tolist())]
+        ids = {piece: b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece)]) for piece in set(pieces)}
+        packed = list(map(ids.__getitem__, pieces))
+        bounds = np.searchsorted(starts, np.cumsum([0, *map(len, spaced)])).tolist()
+        return [b"".join(packed[first:last]) for first, last in pairwise(bounds)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -139,13 +161,15 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer_pat
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, start = _word_ids(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                ids = [np.append(own, np.uint32(end_id)) for own in words.encode(part.column("text").to_pylist())]
-                counts = np.array([len(own) for own in ids])
+            sizes = pc.binary_length(batch.column("text")).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES, prepend=-1)).tolist()
+            for first, last in pairwise([*cuts, batch.num_rows]):
+                part = batch.slice(first, last - first)
+                ids = words.encode(part.column("text"), end_id)
+                counts = pc.list_value_length(ids).to_numpy().astype(np.int64)
                 ends = start + np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), int_lists(ids), pa.array(counts), pa.array(np.full(len(ids), shard, np.int32)), pa.array(ends - counts)],
+                    [part.column("doc_id"), ids, pa.array(counts), pa.array(np.full(len(ids), shard, np.int32)), pa.array(ends - counts)],
                     names=["doc_id", "token_ids", "n_tokens", "shard", "start_in_shard"],
                 )
                 start = int(ends[-1])

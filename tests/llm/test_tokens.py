@@ -1,15 +1,17 @@
 import base64
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from plain import base_dir, table
 from tokenizers import Tokenizer
 
-from lendwise.llm import jobs
+from lendwise.llm import jobs, token_files
 from lendwise.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from lendwise.llm.token_files import read_token_files, write_token_files
 
@@ -81,3 +83,24 @@ def test_token_files_of_odd_texts(spark, scratch_dir, plain_tokenizer):
 def test_empty_token_files(spark, scratch_dir):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch_dir}/tokens")
     assert read_token_files(spark, f"{scratch_dir}/tokens").collect() == []
+
+
+def test_each_distinct_word_is_looked_up_once(plain_tokenizer, monkeypatch):
+    words, asked = token_files.WordIds(plain_tokenizer), []
+    look_up = words._look_up
+    monkeypatch.setattr(words, "_look_up", lambda distinct: asked.extend(distinct) or look_up(distinct))
+    text = "one two\nthree two one two"
+    ids = [*plain_tokenizer.encode(text, add_special_tokens=False).ids, 7]
+    assert words.encode(pa.array([text] * 50), 7).to_pylist() == [ids] * 50
+    assert sorted(asked) == [b"\none", b"\nthree", b"one", b"two"]
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 1 << 20])
+def test_ids_of_texts_with_any_white_space(plain_tokenizer, monkeypatch, cache_bytes):
+    monkeypatch.setattr(token_files, "CACHE_BYTES", cache_bytes)
+    draw, words = random.Random(5), token_files.WordIds(plain_tokenizer)
+    parts = [*" " * 12, *"\n\n\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", "\u180e", "\u2003", "\u2028", "\u3000", "\x00", "\x10", "\x10r", *"aaaabbsneé漢🙂12½.,!'", "'s", "'ll", "the", "word"]
+    for size in (3, 8, 30):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(size))) for _ in range(1500)]
+        expected = [[*coded.ids, 2] for coded in plain_tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert words.encode(pa.array(texts), 2).to_pylist() == expected
