borrower_history_features: find current listing columns with one shuffle instead of two

Symptom: Reading a few columns of each listing's current row sent the wide extract rows through two shuffles.
Evidence: On 0.08 GB of input, 435 of the 902 MB shuffled came from grouping by listing and file and then again by listing; the first grouping only serves the count of extracts, which current_columns drops.
Fix: current_state counts extracts only if asked to; without the count, a listing's rows meet in one grouping that is combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 655 s, shuffle 9.20 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.75 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3239 -> 2470 s, shuffle 55.69 -> 31.36 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 10.50 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 748 -> 734 s, shuffle 9.20 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.75 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -31,19 +31,20 @@ def keyed_data_rows(raw: DataFrame) -> DataFrame:
     return drop_header_rows(raw).filter(F.col(KEY).isNotNull())
 
 
-def current_state(raw: DataFrame) -> DataFrame:
+def current_state(raw: DataFrame, count_extracts: bool = True) -> DataFrame:
     """One row per listing: all columns of the row from the newest extract
-    (month from the file name, then the larger file name), plus n_extracts.
+    (month from the file name, then the larger file name), plus n_extracts
+    unless ``count_extracts`` is off, which saves a shuffle of the rows.
 
     Applying files in any order, or twice, gives the same table: the result
     depends only on the set of (listing, file) rows.
     """
     cols = [c for c in raw.columns]
     rest = [c for c in cols if c not in (KEY, FILE)]
-    # Exact repeats inside a file collapse here.
-    per_file = keyed_data_rows(raw).groupBy(KEY, FILE).agg(
-        F.max(F.struct(*[F.col(c) for c in rest])).alias("r")
-    )
+    per_file = keyed_data_rows(raw).select(KEY, FILE, F.struct(*rest).alias("r"))
+    if count_extracts:
+        # A listing's rows in one file collapse here, so that rows count files.
+        per_file = per_file.groupBy(KEY, FILE).agg(F.max("r").alias("r"))
     newest = per_file.groupBy(KEY).agg(
         F.max(F.struct(extract_month(FILE).alias("_month"), F.col(FILE).alias("_file"), F.col("r"))).alias("n"),
         F.count("*").alias("n_extracts"),
@@ -53,7 +54,7 @@ def current_state(raw: DataFrame) -> DataFrame:
             F.col(KEY) if c == KEY else F.col("n._file").alias(FILE) if c == FILE else F.col(f"n.r.{c}").alias(c)
             for c in cols
         ],
-        F.col("n_extracts").cast("bigint"),
+        *[F.col("n_extracts").cast("bigint")] * count_extracts,
     )
 
 
@@ -81,7 +82,7 @@ def current_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         raise ValueError(f"extract columns not found: {missing}")
     last = max(order.index(c) for c in columns)
     keep = order[: last + 1] if KEY in order[: last + 1] else [KEY, *order[: last + 1]]
-    return current_state(raw.select(*keep, FILE)).select(KEY, *[c for c in columns if c != KEY])
+    return current_state(raw.select(*keep, FILE), count_extracts=False).select(KEY, *[c for c in columns if c != KEY])
 
 
 def version_changes(raw: DataFrame, status: str = "LoanStatus") -> DataFrame:

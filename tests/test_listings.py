@@ -37,6 +37,15 @@ def test_prefix_keeps_the_winner_of_a_tie_in_one_file(spark):
     assert got == _rows(current_state(raw), ["BorrowerState"])
 
 
+def test_columns_of_the_current_row_take_one_shuffle(spark):
+    rows = [("A", "Current", "TX", "Pilot", None), ("A", "Late", "CA", "Clerk", None), ("A", "Late", "CA", "Clerk", "f"), ("B", None, None, None, None)]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    current = current_columns(raw, ["BorrowerState"])
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert _rows(current, ["BorrowerState"]) == [("A", "CA"), ("B", None)]
+    assert _rows(current_state(raw), ["n_extracts"]) == [("A", 2), ("B", 1)]
+
+
 def test_unknown_column_fails_at_once(spark):
     raw = spark.createDataFrame([("A", "Current", "TX", "Pilot", "f")], SCHEMA)
     with pytest.raises(ValueError, match="Nope"):
