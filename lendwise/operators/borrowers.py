borrower_history_features: compute rows once for running totals and look-backs

Symptom: Running totals and look-backs read their input once for the rows and once more for the totals of each month, so four tables were written only to be read again.
Evidence: On 0.08 GB of input the job read 7,954,139 rows, 6.7 million of them from its own tables, and the null-safe join of the monthly totals shuffled all rows again.
Fix: Rows and monthly totals come from the same window and shuffle, joined by the column the rows are already dealt out by. Only totals of a key's later months are joined. Just the listings and their few status turns are still written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 655 s, shuffle 9.20 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.75 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3239 -> 2470 s, shuffle 55.69 -> 31.36 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 10.50 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 748 -> 734 s, shuffle 9.20 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.75 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -37,13 +37,13 @@ def known_turns(events: DataFrame) -> DataFrame:
     reported = first_deliveries(events).where("LoanStatus is not null").select(
         KEY, F.greatest("event_time", "ingest_time").alias("known_at"), F.struct("event_time", "event_id", "LoanStatus").alias("status")
     )
-    # Written, like the tables below, as running totals read their input twice.
-    per_time = written(reported.groupBy(KEY, "known_at").agg(F.max("status").alias("status")), "borrowers")
+    per_time = reported.groupBy(KEY, "known_at").agg(F.max("status").alias("status"))
     month = F.trunc("known_at", "month")
     latest = running_in_order(per_time, KEY, ["known_at"], {"latest": ("max", "status")}, month)
-    bad = written(latest.select(KEY, "known_at", (1 - loan_label("latest.LoanStatus")).cast("int").alias("bad")), "borrowers")
+    bad = latest.select(KEY, "known_at", (1 - loan_label("latest.LoanStatus")).cast("int").alias("bad"))
     changes = previous_in_order(bad, KEY, ["known_at"], ["bad"], month)
-    return changes.select(KEY, "known_at", (F.col("bad") - F.coalesce("prev_bad", F.lit(0))).alias("turn")).where("turn <> 0")
+    turns = changes.select(KEY, "known_at", (F.col("bad") - F.coalesce("prev_bad", F.lit(0))).alias("turn")).where("turn <> 0")
+    return written(turns, "borrowers")  # few rows, and readers plan none of the steps above again
 
 
 def history_at_application(current: DataFrame, events: DataFrame) -> DataFrame:
@@ -69,8 +69,10 @@ def history_at_application(current: DataFrame, events: DataFrame) -> DataFrame:
     turns = dated.join(known_turns(events), KEY).select(
         "MemberKey", entry(F.greatest(known, moment), F.when(late, _REPORT).otherwise(_OPEN), none, 0, F.col("turn")).alias("e")
     )
-    steps = written(dated.select("MemberKey", F.explode(own).alias("e")).unionByName(turns).select("MemberKey", "e.*"), "borrowers")
-    counted = running_in_order(steps, "MemberKey", ["at", "kind"], {"n_prior": ("sum", "opened"), "n_prior_bad": ("sum", "turned")}, F.trunc("at", "month"))
+    steps = dated.select("MemberKey", F.explode(own).alias("e")).unionByName(turns).select("MemberKey", "e.*")
+    # The key adds nothing to the order of the totals, but with it every reader
+    # of the steps needs the same columns, so that they are made only once.
+    counted = running_in_order(steps, "MemberKey", ["at", "kind", KEY], {"n_prior": ("sum", "opened"), "n_prior_bad": ("sum", "turned")}, F.trunc("at", "month"))
     found = counted.where(F.col("kind") == _APPLY).select(KEY, "n_prior", "n_prior_bad")
     unplaced = listings.where(~placed).select(KEY, F.lit(None).cast("bigint").alias("n_prior"), F.lit(None).cast("bigint").alias("n_prior_bad"))
     return found.unionByName(unplaced)

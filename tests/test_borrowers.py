@@ -48,3 +48,17 @@ def test_against_all_pairs(spark):
     plain = plain_history(listings, events)
     assert found == plain
     assert sum(bad or 0 for _, bad in plain.values()) > 500
+
+
+def test_steps_of_borrowers_are_made_once(spark):
+    current = spark.createDataFrame([("L1", "M", "2024-01-01 00:00:00"), ("L2", "M", "2024-03-01 00:00:00")], "ListingKey string, MemberKey string, ListingCreationDate string")
+    feed = spark.createDataFrame([(1, "L1", START, START, "Defaulted", 0)], "event_id bigint, ListingKey string, event_time timestamp_ntz, ingest_time timestamp_ntz, LoanStatus string, days_past_due int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is reused before it runs
+    try:
+        found = history_at_application(current, feed)
+        # The written listings are read for their own steps, for their turns and
+        # for those without a place in time, the turns themselves once.
+        assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 4
+        assert sorted(map(tuple, found.collect())) == [("L1", 0, 0), ("L2", 1, 1)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
